@@ -21,7 +21,9 @@ def _c(c: str | Column) -> Column:
 
 def agg_count(c: str | Column | None = None) -> Column:
     """Non-NULL count of ``c``; row count when ``c`` is None or '*'."""
-    return F.count(F.lit(1)) if c is None or c == "*" else F.count(_c(c))
+    if c is None or (isinstance(c, str) and c == "*"):
+        return F.count(F.lit(1))
+    return F.count(_c(c))
 
 
 def agg_distinct_count(c: str | Column) -> Column:

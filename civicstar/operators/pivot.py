@@ -274,3 +274,102 @@ def expand_sets(df: DataFrame, rows: Sequence[Item | str], extra: Sequence[str],
         cols.append(F.when(F.col("__set").isin(keep), F.col(item.name)).alias(item.name))
     mask_expr = F.element_at(F.array(*[F.lit(m) for m in masks]), F.col("__set") + 1)
     return exploded.select(*cols, mask_expr.cast("int").alias(mask_name), *extra)
+
+
+@dataclass(frozen=True)
+class Cell:
+    """A measure: output name, input column expression, aggregator name."""
+
+    name: str
+    expr: Column
+    aggregator: str
+
+
+# Aggregators computed in one pass, by name.
+def _single_pass(aggregator: str, x: Column) -> Column | None:
+    from civicstar.operators import measures as A
+    table = {
+        "count": lambda: A.agg_count(x), "distinct_count": lambda: A.agg_distinct_count(x),
+        "sum": lambda: A.agg_sum(x), "avg": lambda: A.agg_avg(x), "min": lambda: A.agg_min(x),
+        "max": lambda: A.agg_max(x), "median": lambda: A.agg_median(x),
+        "mode": lambda: A.agg_mode(x), "stdev": lambda: A.agg_stdev(x),
+        "variance": lambda: A.agg_variance(x), "skewness": lambda: A.agg_skewness(x),
+        "kurtosis": lambda: A.agg_kurtosis(x), "geomean": lambda: A.agg_geomean(x),
+        "list": lambda: A.agg_list(x), "unique_values": lambda: A.agg_unique_values(x),
+        "and": lambda: A.agg_and(x), "or": lambda: A.agg_or(x),
+        "count_true": lambda: A.agg_count_true(x), "count_false": lambda: A.agg_count_false(x),
+    }
+    fn = table.get(aggregator)
+    return fn() if fn else None
+
+
+TWO_PASS = ("mad", "entropy", "histogram")
+AGGREGATORS = ("count", "distinct_count", "sum", "avg", "min", "max", "median", "mode",
+               "stdev", "variance", "skewness", "kurtosis", "geomean", "list",
+               "unique_values", "and", "or", "count_true", "count_false") + TWO_PASS
+
+
+def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
+                 cells: Sequence[Cell], filters: Column | None = None,
+                 position: str = "AFTER") -> DataFrame:
+    """A full pivot query: filters, derived items, every aggregator, subtotals.
+
+    Base rows are copied once per grouping set (rolled-up items NULL, set id
+    kept), so every measure of every subtotal is computed from its own base
+    rows.  One-pass aggregators run in a single aggregate; MAD, entropy and
+    histogram are computed from per-(group, value) counts and joined back on
+    NULL-safe keys.  Output: items, ``row_mask``, ``column_mask``, measures.
+    """
+    from civicstar.operators import measures as A
+    rows, columns = list(rows), list(columns)
+    items = rows + [c for c in columns if c.name not in [r.name for r in rows]]
+    base = df.where(filters) if filters is not None else df
+    base = base.select(*[i.column() for i in items],
+                       *[c.expr.alias(f"__in{k}") for k, c in enumerate(cells)])
+    sets = grouping_sets(rows, columns)
+    names = [i.name for i in items]
+    exploded = base.withColumn("__set", F.explode(F.array(*[F.lit(j) for j in range(len(sets))])))
+    expanded = exploded.select(
+        *[F.when(F.col("__set").isin([j for j, s in enumerate(sets) if n in s]), F.col(n))
+          .alias(n) for n in names], "__set", *[f"__in{k}" for k in range(len(cells))])
+    keys = names + ["__set"]
+    single = [(k, c) for k, c in enumerate(cells) if c.aggregator not in TWO_PASS]
+    out = expanded.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[_single_pass(c.aggregator, F.col(f"__in{k}")).alias(c.name) for k, c in single])
+    for k, c in enumerate(cells):
+        if c.aggregator == "mad":
+            part = A.median_and_mad(expanded, keys, f"__in{k}").select(
+                *keys, F.col("mad").alias(c.name))
+        elif c.aggregator in ("entropy", "histogram"):
+            counts = A.value_counts(expanded, keys, f"__in{k}")
+            part = (A.entropy_from_counts(counts, keys).withColumnRenamed("entropy", c.name)
+                    if c.aggregator == "entropy" else
+                    A.histogram_from_counts(counts, keys).withColumnRenamed("histogram", c.name))
+        else:
+            continue
+        out = A.null_safe_join(out, part, keys, "left")
+        if c.aggregator == "entropy":
+            out = out.withColumn(c.name, F.coalesce(F.col(c.name), F.lit(0.0)))
+
+    def axis_mask(axis: Sequence[Item]) -> Column:
+        flagged = [i for i in axis if i.totals]
+        k = len(flagged)
+        values = []
+        for s in sets:
+            m = 0
+            for j, item in enumerate(flagged):
+                if item.name not in s:
+                    m |= 1 << (k - 1 - j)
+            values.append(m)
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("__set") + 1).cast("int")
+
+    out = out.withColumn("row_mask", axis_mask(rows)).withColumn("column_mask", axis_mask(columns))
+    for i in items:
+        out = out.withColumn(f"__g_{i.name}", F.when(
+            F.col("__set").isin([j for j, s in enumerate(sets) if i.name in s]), 0).otherwise(1))
+    order = totals_order([Item(i.name, None, i.totals) for i in rows + columns
+                          if i.name in names], position)
+    if order:
+        out = out.orderBy(*order)
+    return out.select(*names, "row_mask", "column_mask", *[c.name for c in cells])
