@@ -47,7 +47,8 @@ def fields_of(line: Column, delimiter: str) -> Column:
     """The fields of a line, quoted fields kept whole (quotes removed, doubled
     quotes undone)."""
     d = re.escape(delimiter)
-    raw = F.regexp_extract_all(line, F.lit(f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line),
+                               F.lit(f'{d}("(?:[^"]|"")*"|[^{d}]*)'), 1)
     return F.transform(raw, lambda f: F.when(f.startswith('"') & f.endswith('"') &
                                              (F.length(f) >= 2),
                                              F.regexp_replace(F.substring(f, F.lit(2),

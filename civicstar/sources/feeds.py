@@ -31,8 +31,10 @@ from civicstar.tables import cycles
 # One field: quoted with doubled inner quotes, or unquoted not starting with a quote.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^|"][^|]*|)'
 WELL_FORMED = rf"^{_FIELD}(?:\|{_FIELD})*$"
-# Fields of a well-formed line, in order (group 1 of each match).
-_FIELDS = r'(?:^|\|)("(?:[^"]|"")*"|[^|]*)'
+# Fields of a well-formed line, in order (group 1 of each match), matched on the
+# line with a '|' put in front, so that every match consumes its delimiter and
+# an empty first field is not skipped as a zero-length match.
+_FIELDS = r'\|("(?:[^"]|"")*"|[^|]*)'
 # Largest per-split table broadcast to the lines when numbering them.
 MAX_SPLITS_BROADCAST = 1_000_000
 
@@ -89,7 +91,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], line_col: str = "line"
     count) and one text column per name in ``columns`` (NULL unless 'ok')."""
     line = F.col(line_col)
     quoted_ok = line.rlike(WELL_FORMED)
-    fields = F.regexp_extract_all(line, F.lit(_FIELDS), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELDS), 1)
     naive = F.size(F.split(line, r"\|", -1))
     count = F.when(quoted_ok, F.size(fields)).otherwise(naive)
     status = (F.when(line == "", F.lit("empty"))
