@@ -55,7 +55,7 @@ def array_sum(c: str | Column) -> Column:
 
 
 def array_avg(c: str | Column) -> Column:
-    return array_sum(c) / _n(c)
+    return F.try_divide(array_sum(c), _n(c))
 
 
 def array_min(c: str | Column) -> Column:
@@ -79,7 +79,7 @@ def with_moment_stats(df: DataFrame, column: str, keep: Sequence[str]) -> DataFr
                            F.array_min("__v").alias("__lo"),
                            F.aggregate("__v", F.lit(0.0), lambda a, x: a + F.log(
                                F.when(x > 0, x))).alias("__logs"))
-    staged = staged.withColumn("__mean", F.col("__sum") / F.col("__n"))
+    staged = staged.withColumn("__mean", F.try_divide(F.col("__sum"), F.col("__n")))
     moments = F.aggregate(
         "__v", F.struct(F.lit(0.0).alias("s2"), F.lit(0.0).alias("s3"), F.lit(0.0).alias("s4")),
         lambda a, x: F.struct((a["s2"] + F.pow(x - F.col("__mean"), 2)).alias("s2"),
@@ -87,8 +87,8 @@ def with_moment_stats(df: DataFrame, column: str, keep: Sequence[str]) -> DataFr
                               (a["s4"] + F.pow(x - F.col("__mean"), 4)).alias("s4")))
     staged = staged.withColumn("__m", moments)
     n = F.col("__n")
-    m2, m3, m4 = F.col("__m.s2") / n, F.col("__m.s3") / n, F.col("__m.s4") / n
-    variance = F.when(n >= 2, F.col("__m.s2") / (n - 1))
+    m2, m3, m4 = (F.try_divide(F.col(f"__m.s{k}"), n) for k in (2, 3, 4))
+    variance = F.when(n >= 2, F.try_divide(F.col("__m.s2"), n - 1))
     lo = F.col("__lo")
     return staged.select(
         *keep, F.sqrt(variance).alias("stdev"), variance.alias("variance"),
@@ -98,7 +98,7 @@ def with_moment_stats(df: DataFrame, column: str, keep: Sequence[str]) -> DataFr
                ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)))
         .alias("kurtosis"),
         F.when((n == 0) | (lo < 0), F.lit(None).cast("double")).when(lo == 0, F.lit(0.0))
-        .otherwise(F.exp(F.col("__logs") / n)).alias("geomean"))
+        .otherwise(F.exp(F.try_divide(F.col("__logs"), n))).alias("geomean"))
 
 
 def _median_of_sorted(s: str) -> Column:
@@ -148,7 +148,7 @@ def with_distribution_stats(df: DataFrame, column: str, keep: Sequence[str]) ->
         last = F.when(acc["run"] > 0, acc["run"] * F.log2(acc["run"].cast("double"))) \
             .otherwise(F.lit(0.0))
         return F.struct(acc["best"].alias("mode"),
-                        F.when(n > 0, F.log2(n) - (acc["ent"] + last) / n)
+                        F.when(n > 0, F.log2(n) - F.try_divide(acc["ent"] + last, n))
                         .otherwise(F.lit(0.0)).alias("entropy"))
 
     staged = staged.withColumn("__r", _runs(F.col("__s"), finish))
