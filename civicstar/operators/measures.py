@@ -180,7 +180,7 @@ def median_and_mad(df: DataFrame, keys: Sequence[str], value: str | Column) -> D
     joins each group's median back to its value counts and takes the weighted
     median of |value - median|.  Groups without values are absent.
     """
-    counts = value_counts(df, keys, value).cache()
+    counts = value_counts(df, keys, value)
     med = median_from_counts(counts, keys)
     dev = null_safe_join(counts, med, keys).withColumn(
         "__dev", F.abs(F.col("value").cast("double") - F.col("median")))

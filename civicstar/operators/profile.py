@@ -46,16 +46,21 @@ def column_statistics(df: DataFrame) -> DataFrame:
 
 
 def summarize(df: DataFrame, numeric_columns: tuple[str, ...] = (),
-              rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+              lg_config_k: int = 14, accuracy: int = 10_000) -> DataFrame:
     """A summary row per column from one aggregate: type, min, max, approximate
     distinct count, row count and NULL share; mean, sample deviation and
-    approximate quartiles for ``numeric_columns``."""
+    approximate quartiles for ``numeric_columns``.
+
+    Distinct counts use mergeable HLL sketches (2^``lg_config_k`` buckets,
+    about 0.8% relative error at 14), one compact binary buffer per column.
+    """
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         parts = [F.min(c).cast("string").alias("lo"), F.max(c).cast("string").alias("hi"),
-                 F.approx_count_distinct(c, rsd).alias("approx"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), lg_config_k))
+                 .alias("approx"),
                  F.count(F.lit(1)).alias("rows"), F.count(c).alias("filled")]
         if f.name in numeric_columns:
             x = c.cast("double")

@@ -56,7 +56,7 @@ def frequency_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cycle: entropy of entity types and a histogram of entity type -> rows."""
     r = read_table(spark, tables_dir, "individual_contribution")
     cycles = r.select(CYCLE).distinct()
-    counts = A.value_counts(r, [CYCLE], "entity_tp").cache()
+    counts = A.value_counts(r, [CYCLE], "entity_tp")
     ent = A.entropy_from_counts(counts, [CYCLE])
     hist = A.histogram_from_counts(counts, [CYCLE])
     out = cycles.join(ent, CYCLE, "left").join(hist, CYCLE, "left")

@@ -62,7 +62,6 @@ class CodeDims:
 
     @classmethod
     def from_frame(cls, dims: DataFrame) -> "CodeDims":
-        dims = dims.cache()
         rows = {r["list_name"]: r["n"] for r in
                 dims.groupBy("list_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         return cls(dims, {name: code_dimension(dims, name) for name in rows}, rows)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.operators.quality import (Check, check_not_null, check_relationship,
+from civicstar.operators.quality import (REPORT_SCHEMA, Check, check_not_null, check_relationship,
                                          check_rowcount, check_rowcount_with_default,
                                          check_unique, check_unique_combination, failures)
 from civicstar.plans import model as M
@@ -205,11 +205,14 @@ def data_tests(star: Star, models: dict[str, DataFrame] | None = None) -> list[C
 
 
 def _report(checks: list[Check], spark: SparkSession) -> DataFrame:
-    report = failures(spark, checks).cache()
-    for row in report.where(F.col("failures") > 0).collect():
-        log.warning("data test failed: %s %s(%s): %d", row["model"], row["test"],
-                    row["columns"], row["failures"])
-    return report
+    """Run the checks once; the report (one row per check) is small and is kept
+    as a local table, failures logged."""
+    rows = failures(spark, checks).collect()
+    for row in rows:
+        if row["failures"]:
+            log.warning("data test failed: %s %s(%s): %d", row["model"], row["test"],
+                        row["columns"], row["failures"])
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 # ------------------------------------------------------------------ jobs

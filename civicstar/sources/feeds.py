@@ -170,7 +170,8 @@ def cycle_status(parsed: DataFrame, prefix: str, name_col: str = "file_name",
     out = wanted.join(stats, "cycle", "full")
     if errors is not None:
         out = out.join(errors.groupBy("cycle").agg(
-            F.concat_ws("; ", F.collect_set("error")).alias("__error")), "cycle", "left")
+            F.concat_ws("; ", F.array_sort(F.collect_set("error"))).alias("__error")),
+            "cycle", "full")
     else:
         out = out.withColumn("__error", F.lit(None).cast("string"))
     return out.select(
