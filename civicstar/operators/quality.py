@@ -89,3 +89,66 @@ def failures(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ batched suites
+#
+# A model with many foreign keys is scanned once per kind of test, not once per
+# column: one aggregate counts the NULLs of every column, one exploded pass
+# checks every foreign key against every parent.
+
+def not_null_report(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
+    """``not_null`` failures of each column, from one aggregate."""
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns])
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit("not_null").alias("test"),
+                 F.lit(c).alias("columns"), F.col(c).alias("failures")) for c in columns]))
+        .alias("r")).select("r.*")
+
+
+def unique_report(df: DataFrame, model: str, column: str, group: str | None = None) -> DataFrame:
+    """``unique`` failures: non-NULL values occurring more than once, per ``group``
+    value (the group value is appended to the model name) or for the whole frame."""
+    keys = [group, column] if group else [column]
+    dup = (df.where(F.col(column).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > 1))
+    if group:
+        per = dup.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        groups = df.select(group).distinct()
+        out = groups.join(per, group, "left")
+        return out.select(F.concat(F.lit(model), F.col(group)).alias("model"),
+                          F.lit("unique").alias("test"), F.lit(column).alias("columns"),
+                          F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+    return dup.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit(model).alias("model"), F.lit("unique").alias("test"), F.lit(column).alias("columns"),
+        "failures")
+
+
+def relationships_report(df: DataFrame, model: str, parents_of: dict[str, str],
+                         parents: DataFrame) -> DataFrame:
+    """``relationships`` failures of several foreign keys in one pass.
+
+    ``parents_of`` maps each key column to a parent name; ``parents`` holds
+    ``(parent, key)`` rows.  Keys are counted per distinct value first (map-side
+    combined), then anti-joined to the parents; failures count child rows.
+    """
+    cols = list(parents_of)
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("columns"), F.lit(parents_of[c]).alias("parent"),
+                 F.col(c).cast("bigint").alias("key")) for c in cols])).alias("p")).select("p.*")
+    counted = (pairs.where(F.col("key").isNotNull()).groupBy("columns", "parent", "key")
+               .agg(F.count(F.lit(1)).alias("n")))
+    orphans = counted.join(parents.select("parent", F.col("key").cast("bigint").alias("key")),
+                           ["parent", "key"], "left_anti")
+    per = orphans.groupBy("columns").agg(F.sum("n").cast("bigint").alias("failures"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "columns string")
+    return names.join(per, "columns", "left").select(
+        F.lit(model).alias("model"), F.lit("relationships").alias("test"), "columns",
+        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+
+
+def report_row(model: str, test: str, columns: str, failures: DataFrame) -> DataFrame:
+    """A one-row report from a violations frame (its row count)."""
+    return failures.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(test).alias("test"), F.lit(columns).alias("columns"),
+        "failures")

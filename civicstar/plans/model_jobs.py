@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicstar.operators.quality import (REPORT_SCHEMA, Check, check_not_null, check_relationship,
                                          check_rowcount, check_rowcount_with_default,
                                          check_unique, check_unique_combination, failures)
+from civicstar.operators import quality as Q
 from civicstar.plans import model as M
 from civicstar.plans.warehouse import Warehouse
 from civicstar.sinks.exports import export_parquet
@@ -144,12 +145,14 @@ PARENTS = {
 }
 
 
-def data_tests(star: Star, models: dict[str, DataFrame] | None = None) -> list[Check]:
-    """The declared tests of the model: not-null and unique ids, unique codes,
-    unique (natural key, cycle) pairs, resolvable foreign keys and row counts."""
+def data_tests(star: Star, models: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The declared tests of the model as one report: not-null and unique ids,
+    unique codes, unique (natural key, cycle) pairs, resolvable foreign keys and
+    row counts.  Each model is scanned once per kind of test."""
     models = models or {}
     codes = star.codes
-    dims = {
+    spark = star.spark
+    frames = {
         "dim_candidate": models.get("dim_candidate", star.dim_candidate),
         "dim_committee": models.get("dim_committee", star.dim_committee),
         "fact_committee_contribution": models.get("fact_committee_contribution",
@@ -157,57 +160,62 @@ def data_tests(star: Star, models: dict[str, DataFrame] | None = None) -> list[C
         "fact_individual_contribution": models.get("fact_individual_contribution",
                                                    star.fact_individual_contribution),
     }
-    parents = {**{f"dim_{n}": codes.get(n) for n in M.CODE_LISTS},
-               "dim_candidate": dims["dim_candidate"], "dim_committee": dims["dim_committee"]}
-    checks: list[Check] = []
-    for list_name in M.CODE_LISTS:
-        d = codes.get(list_name)
-        model = f"dim_{list_name}"
-        checks += [Check(model, "not_null", "id", check_not_null(d, "id")),
-                   Check(model, "unique", "id", check_unique(d, "id")),
-                   Check(model, "unique", "code", check_unique(d, "code"))]
-    for model, frame in dims.items():
-        checks += [Check(model, "not_null", "id", check_not_null(frame, "id")),
-                   Check(model, "unique", "id", check_unique(frame, "id"))]
-        for col in ID_COLUMNS[model]:
-            parent_name = PARENTS[col]
-            parent_model = parent_name if parent_name.startswith("dim_") else f"dim_{parent_name}"
-            checks += [Check(model, "not_null", col, check_not_null(frame, col)),
-                       Check(model, "relationships", col,
-                             check_relationship(frame, col, parents[parent_model], "id"))]
-    checks += [
-        Check("dim_candidate", "unique_combination", "cand_id,source_file_year",
-              check_unique_combination(dims["dim_candidate"], ["cand_id", "source_file_year"])),
-        Check("dim_committee", "unique_combination", "cmte_id,source_file_year",
-              check_unique_combination(dims["dim_committee"], ["cmte_id", "source_file_year"])),
-        Check("dim_candidate", "rowcount_match_with_default", "candidate",
-              check_rowcount_with_default(dims["dim_candidate"], star.raw("candidate"))),
-        Check("dim_committee", "rowcount_match_with_default", "committee",
-              check_rowcount_with_default(dims["dim_committee"], star.raw("committee"))),
-        Check("fact_committee_contribution", "rowcount_match", "committee_contribution",
-              check_rowcount(dims["fact_committee_contribution"],
-                             star.raw("committee_contribution"))),
-        Check("fact_individual_contribution", "rowcount_match", "individual_contribution",
-              check_rowcount(dims["fact_individual_contribution"],
-                             star.raw("individual_contribution"))),
+    # Parent keys: every code dimension's ids and the two versioned dimensions' ids.
+    parents = codes.all.select(F.col("list_name").alias("parent"), F.col("id").alias("key"))
+    parents = parents.unionByName(frames["dim_candidate"].select(
+        F.lit("dim_candidate").alias("parent"), F.col("id").alias("key")))
+    parents = parents.unionByName(frames["dim_committee"].select(
+        F.lit("dim_committee").alias("parent"), F.col("id").alias("key")))
+    code_frame = codes.all
+    parts = [code_frame.groupBy("list_name").agg(
+        F.count_if(F.col("id").isNull()).cast("bigint").alias("failures")).select(
+        F.concat(F.lit("dim_"), "list_name").alias("model"), F.lit("not_null").alias("test"),
+        F.lit("id").alias("columns"), "failures")]
+    parts.append(Q.unique_report(code_frame, "dim_", "id", group="list_name"))
+    parts.append(Q.unique_report(code_frame, "dim_", "code", group="list_name"))
+    for model, frame in frames.items():
+        cols = ["id", *ID_COLUMNS[model]]
+        parts.append(Q.not_null_report(frame, model, cols))
+        parts.append(Q.unique_report(frame, model, "id"))
+        parts.append(Q.relationships_report(frame, model,
+                                            {c: PARENTS[c] for c in ID_COLUMNS[model]}, parents))
+    parts += [
+        Q.report_row("dim_candidate", "unique_combination", "cand_id,source_file_year",
+                     check_unique_combination(frames["dim_candidate"],
+                                              ["cand_id", "source_file_year"])),
+        Q.report_row("dim_committee", "unique_combination", "cmte_id,source_file_year",
+                     check_unique_combination(frames["dim_committee"],
+                                              ["cmte_id", "source_file_year"])),
+        Q.report_row("dim_candidate", "rowcount_match_with_default", "candidate",
+                     check_rowcount_with_default(frames["dim_candidate"], star.raw("candidate"))),
+        Q.report_row("dim_committee", "rowcount_match_with_default", "committee",
+                     check_rowcount_with_default(frames["dim_committee"], star.raw("committee"))),
+        Q.report_row("fact_committee_contribution", "rowcount_match", "committee_contribution",
+                     check_rowcount(frames["fact_committee_contribution"],
+                                    star.raw("committee_contribution"))),
+        Q.report_row("fact_individual_contribution", "rowcount_match", "individual_contribution",
+                     check_rowcount(frames["fact_individual_contribution"],
+                                    star.raw("individual_contribution"))),
     ]
     views = {
-        "candidate_view": (models.get("candidate_view") or star.candidate_view(),
-                           "dim_candidate"),
-        "committee_view": (models.get("committee_view") or star.committee_view(),
-                           "dim_committee"),
+        "candidate_view": (models.get("candidate_view") or star.candidate_view(), "dim_candidate"),
+        "committee_view": (models.get("committee_view") or star.committee_view(), "dim_committee"),
         "contribution_view": (models.get("contribution_view") or star.contribution_view(),
                               "fact_committee_contribution"),
     }
     for view, (frame, base) in views.items():
-        checks += [Check(view, "rowcount_match", base, check_rowcount(frame, dims[base]))]
-    return checks
+        parts.append(Q.report_row(view, "rowcount_match", base, check_rowcount(frame, frames[base])))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def _report(checks: list[Check], spark: SparkSession) -> DataFrame:
+def _report(checks: list[Check] | DataFrame, spark: SparkSession) -> DataFrame:
     """Run the checks once; the report (one row per check) is small and is kept
     as a local table, failures logged."""
-    rows = failures(spark, checks).collect()
+    frame = checks if isinstance(checks, DataFrame) else failures(spark, checks)
+    rows = frame.collect()
     for row in rows:
         if row["failures"]:
             log.warning("data test failed: %s %s(%s): %d", row["model"], row["test"],
