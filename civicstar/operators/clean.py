@@ -64,3 +64,13 @@ def grouped_number(c: str | Column, decimals: int = 0) -> Column:
         F.round(col.cast("decimal(38,10)"), 0)
     text = F.format_number(rounded, decimals)
     return F.coalesce(text, F.lit(NULL_SYMBOL))
+
+
+def padded_number(c: str | Column, width: int = 2) -> Column:
+    """A month, week or day number zero-padded for labels ('03')."""
+    return F.lpad(_c(c).cast("string"), width, "0")
+
+
+def date_text(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """A date or timestamp as label text."""
+    return F.date_format(_c(c), fmt)

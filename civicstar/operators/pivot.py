@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicstar.operators.clean import NULL_SYMBOL
 from civicstar.operators.lookups import bounded_broadcast
@@ -373,3 +374,50 @@ def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
     if order:
         out = out.orderBy(*order)
     return out.select(*names, "row_mask", "column_mask", *[c.name for c in cells])
+
+
+def total_label(item: str, mask_col: str, bit: int, label: str = "Total") -> Column:
+    """The item's display value: ``label`` where the mask bit marks it rolled up,
+    the member (NULL shown as the NULL symbol) otherwise."""
+    rolled = F.col(mask_col).bitwiseAND(F.lit(bit)) != 0
+    return F.when(rolled, F.lit(label)).otherwise(
+        F.coalesce(F.col(item).cast("string"), F.lit(NULL_SYMBOL)))
+
+
+def sort_axis(df: DataFrame, items: Sequence[Item | str], nulls: str = "FIRST",
+              descending: Sequence[bool] | None = None) -> DataFrame:
+    """Sort on the items' values (not their labels), ascending unless told
+    otherwise, NULLs first or last."""
+    names = [i.name if isinstance(i, Item) else i for i in items]
+    desc = list(descending or [False] * len(names))
+    keys = []
+    for name, d in zip(names, desc):
+        c = F.col(name)
+        if nulls.upper() == "FIRST":
+            keys.append(c.desc_nulls_first() if d else c.asc_nulls_first())
+        else:
+            keys.append(c.desc_nulls_last() if d else c.asc_nulls_last())
+    return df.orderBy(*keys)
+
+
+def value_picklist(df: DataFrame, item: Item | str, search: str | None = None,
+                   filters: Column | None = None, limit: int = 100,
+                   ignore_case: bool = True, wildcards: bool = True) -> DataFrame:
+    """Distinct values of one item with their row counts, for a filter picker.
+
+    ``search`` terms are split on ';'; with ``wildcards`` a value matches when it
+    contains a term.  Other filters apply first; array items list elements.
+    """
+    from civicstar.operators.filters import contains_any, filter_like
+    item = item if isinstance(item, Item) else Item(item)
+    base = df.where(filters) if filters is not None else df
+    values = base.select(item.column())
+    if isinstance(values.schema[item.name].dataType, T.ArrayType):
+        values = values.select(F.explode(item.name).alias(item.name))
+    if search:
+        terms = [t for t in search.split(";") if t]
+        cond = contains_any(item.name, terms, ignore_case) if wildcards else \
+            filter_like(item.name, terms, ignore_case)
+        values = values.where(cond)
+    counted = values.groupBy(item.name).agg(F.count(F.lit(1)).alias("row_count"))
+    return page(counted, [F.col(item.name).asc_nulls_first()], limit=limit)

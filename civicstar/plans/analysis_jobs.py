@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civicstar.operators import measures as A
 from civicstar.operators import pivot as V
 from civicstar.operators.clean import NULL_SYMBOL, display_text, grouped_number, parse_amount
-from civicstar.operators.filters import filter_in, filter_not_in, contains_any
+from civicstar.operators.filters import filter_in, filter_not_in
 from civicstar.tables import read_table
 
 CYCLE = "source_file_year"
@@ -220,10 +220,7 @@ def value_picklist(spark: SparkSession, tables_dir: str, search: str = "retired;
     """Distinct occupations containing any search term (case ignored), with row
     counts, first ``limit`` values ascending."""
     r = read_table(spark, tables_dir, "individual_contribution")
-    terms = [t for t in search.split(";") if t != ""]
-    hits = r.where(contains_any("occupation", terms, ignore_case=True))
-    counted = hits.groupBy("occupation").agg(F.count(F.lit(1)).alias("row_count"))
-    return V.page(counted, [F.col("occupation").asc_nulls_first()], limit=limit)
+    return V.value_picklist(r, "occupation", search, limit=limit)
 
 
 def committee_party_state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,3 +208,12 @@ def reject_lines(parsed: DataFrame, date_col: str = "transaction_dt",
                     F.col(line_no_col).cast("bigint").alias("source_file_row_number"),
                     F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
                     F.col(line_col).alias("line")))
+
+
+def scan_feed(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
+              prefix: str, path_glob: str | None = None,
+              ingest: Column | None = None) -> DataFrame:
+    """Headerless pipe-delimited feed files as raw rows with lineage; malformed
+    and empty lines are skipped (see ``parse_lines`` for the rules)."""
+    lines = numbered_lines(spark, paths, path_glob=path_glob)
+    return feed_rows(parse_lines(lines, columns), columns, prefix, ingest)

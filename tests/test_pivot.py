@@ -80,3 +80,17 @@ def test_report_with_holistic_measures_under_totals(spark):
     assert total["med"] == 3.5 and total["mad"] == 1.5
     assert abs(total["ent"] - 0.9182958340544896) < 1e-9
     assert out[(None, 0)]["ent"] == 0.0
+
+
+def test_total_label_sort_and_picklist(spark):
+    out = V.pivot_totals(_abv(spark), [V.Item("a", totals=True)], [], [F.sum("v").alias("s")])
+    labels = [r[0] for r in out.select(V.total_label("a", "totals_mask", 1)).collect()]
+    assert labels == ["1", "2", "Total"]
+    df = spark.createDataFrame([("Retired",), ("RETIRED",), ("x",), (None,), ("Retired",)],
+                               "o string")
+    pick = [tuple(r) for r in V.value_picklist(df, "o", "retired").collect()]
+    assert pick == [("RETIRED", 1), ("Retired", 2)]
+    arr = spark.createDataFrame([(["a", "b"],), (["a"],)], "t array<string>")
+    assert [tuple(r) for r in V.value_picklist(arr, "t").collect()] == [("a", 2), ("b", 1)]
+    srt = V.sort_axis(_abv(spark), ["b", "a"], nulls="LAST").collect()
+    assert [(r["a"], r["b"]) for r in srt] == [(1, "x"), (2, "x"), (1, None)]

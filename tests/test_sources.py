@@ -93,3 +93,23 @@ def test_dialects_and_headed_files(spark):
     got = sorted(tuple(r) for r in DL.scan_headed_files(lines, ["name", "state"]).collect())
     assert got == [("u/a.csv", 2, "Doe; 2", "CA"), ("u/a.csv", 3, "Roe", "1"),
                    ("u/b.tsv", 2, "Poe", None)]
+
+
+def test_load_seed_strips_bom_and_keeps_quoted_commas(spark):
+    from civicstar.sources.files import load_seed
+    root = tempfile.mkdtemp(prefix="seed-")
+    path = os.path.join(root, "report_type.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('\ufeffcode,name,explanation\n12C,"Pre-convention","Filed before, not after"\n')
+    df = load_seed(spark, path)
+    assert df.columns == ["code", "name", "explanation"]
+    assert tuple(df.first()) == ("12C", "Pre-convention", "Filed before, not after")
+
+
+def test_scan_feed(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    with open(os.path.join(root, "indiv24_1.txt"), "w") as fh:
+        fh.write("a|b|c\nbad\n|x|")
+    rows = S.scan_feed(spark, root, COLS, "indiv").orderBy("source_file_row_number").collect()
+    assert [(r["a"], r["b"], r["source_file_row_number"], r["source_file_year"]) for r in rows] == \
+        [("a", "b", 1, "2024"), (None, "x", 3, "2024")]
