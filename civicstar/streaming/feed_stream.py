@@ -40,11 +40,12 @@ def feed_line_stream(spark: SparkSession, landing_dir: str, file_glob: str,
 def start_feed_stream(spark: SparkSession, landing_dir: str, file_glob: str,
                       columns: Sequence[str], prefix: str, table_path: str,
                       checkpoint_path: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, ingest=None) -> StreamingQuery:
     """Start appending parsed feed rows to ``table_path`` (partitioned by cycle).
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps polling the landing folder.
+    otherwise it keeps polling the landing folder.  ``ingest`` is the load time
+    stamped on the rows (default: the time the query is defined).
     """
     lines = feed_line_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     parsed = parse_lines(lines, columns).observe(
@@ -52,7 +53,7 @@ def start_feed_stream(spark: SparkSession, landing_dir: str, file_glob: str,
         F.count_if(F.col("__status") == "ok").alias("rows"),
         F.count_if(F.col("__status").isin("quote", "width")).alias("malformed"),
         F.count_if(F.col("__status") == "empty").alias("empty"))
-    rows = feed_rows(parsed, columns, prefix, load_time())
+    rows = feed_rows(parsed, columns, prefix, ingest if ingest is not None else load_time())
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("source_file_year")
               .option("checkpointLocation", checkpoint_path))
