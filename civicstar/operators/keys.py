@@ -3,9 +3,10 @@
 A gap-free global numbering cannot use ``Window.orderBy`` without partitions
 (one task holds every row) nor ``monotonically_increasing_id`` alone (gaps).
 ``surrogate_key`` range-partitions the rows by the full sort key, numbers rows
-inside each range, freezes that layout with a reliable checkpoint, and adds the
-cumulative row count of the preceding ranges.  Only one small row per range
-(its count) reaches the driver.
+inside each range, freezes that layout by writing it as Parquet under the
+shared checkpoint folder, and adds the cumulative row count of the preceding
+ranges.  The counting pass reads only the range column; only one small row
+per range (its count) reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.session import checkpoint_dir
+from civicstar.session import new_work_dir
 
 _PART = "__sk_part"
 _POS = "__sk_pos"
@@ -39,7 +40,6 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
     ``spark.sql.shuffle.partitions``); no step moves all rows through one task.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
     ranged = (df.repartitionByRange(max(1, n), *keys)
@@ -47,8 +47,11 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
     # Freeze the range layout: the range bounds are sampled, so a second
-    # evaluation could place rows differently.
-    frozen = ranged.checkpoint(eager=True)
+    # evaluation could place rows differently.  The frozen rows are a Parquet
+    # table in the shared checkpoint folder (columnar, so counting reads one column).
+    path = new_work_dir(spark, "surrogate-key")
+    ranged.write.mode("errorifexists").parquet(path)
+    frozen = spark.read.schema(ranged.schema).parquet(path)
     counts = {r[_PART]: r["n"] for r in
               frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
