@@ -232,3 +232,61 @@ def committee_party_state_rollup(spark: SparkSession, tables_dir: str) -> DataFr
                                 V.Item("contributor_state_code", totals=True)], [],
                          [F.sum("transaction_amount").cast("decimal(20,2)").alias("total")])
     return out
+
+
+# ------------------------------------------------------------------ monitoring
+
+def data_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: how many declared data tests ran and how many found violations."""
+    from civicstar.plans.model_jobs import run_data_tests
+    report = run_data_tests(spark, tables_dir)
+    return report.groupBy("model").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count_if(F.col("failures") > 0).alias("failed"),
+        F.sum("failures").cast("bigint").alias("violations"))
+
+
+def committee_receipts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Individual receipts per receiving committee and transaction month
+    ('yyyy-MM' of the parsed date; NULL when the date is missing or invalid).
+
+    The fact is summed by (committee id, month) before the committee labels
+    are joined, so a committee holding a large share of receipts only adds
+    partial sums to the shuffle.
+    """
+    from civicstar.plans.model_jobs import Star
+    star = Star(spark, tables_dir)
+    fact = star.fact_individual_contribution
+    pre = fact.groupBy("committee_id", F.date_format("transaction_date", "yyyy-MM")
+                       .alias("transaction_month")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("transaction_amount").alias("__amount"))
+    cmte = star.dim_committee.select(F.col("id").alias("committee_id"),
+                                     F.col("cmte_id").alias("committee_registry_id"),
+                                     "committee_name")
+    from civicstar.operators.lookups import bounded_broadcast
+    out = pre.join(bounded_broadcast(cmte, known_rows=star.committee_rows), "committee_id")
+    return out.groupBy("committee_registry_id", "committee_name", "transaction_month").agg(
+        F.sum("__n").cast("bigint").alias("receipts"),
+        F.sum("__amount").cast("decimal(20,2)").alias("total"))
+
+
+def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cycle: receipts, receipts dated before the cycle's two years began
+    (late reports), and their share; rows without a valid date are not late."""
+    from civicstar.operators.clean import parse_date
+    r = read_table(spark, tables_dir, "individual_contribution")
+    year = F.year(parse_date("transaction_dt"))
+    late = year < F.col(CYCLE).try_cast("int") - 1
+    out = r.groupBy(CYCLE).agg(F.count(F.lit(1)).alias("receipts"),
+                               F.count_if(late).alias("late_receipts"))
+    return out.withColumn("late_share", F.col("late_receipts") / F.col("receipts"))
+
+
+def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids (sub_id) occurring more than once within a cycle, with the
+    number of rows and of distinct source lines holding them."""
+    r = read_table(spark, tables_dir, "individual_contribution")
+    out = r.where(F.col("sub_id").isNotNull()).groupBy(CYCLE, "sub_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file_name", "source_file_row_number").alias("source_lines"))
+    return out.where(F.col("rows") > 1)
