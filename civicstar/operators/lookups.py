@@ -90,14 +90,3 @@ def outrigger_join(df: DataFrame, chain: Sequence[tuple[DataFrame, Column | str]
     for dim, cond in chain:
         out = out.join(dim, cond, "left")
     return out
-
-
-def labels(dim: DataFrame, alias: str, fields: dict[str, str], id_col: str = "id",
-           max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
-    """A dimension reduced to id and renamed label columns, ready to join.
-
-    ``fields`` maps dimension column -> output column name.
-    """
-    side = dim.select(F.col(id_col).alias(f"{alias}__id"),
-                      *[F.col(src).alias(dst) for src, dst in fields.items()])
-    return bounded_broadcast(side, max_rows=max_rows, known_rows=known_rows)

@@ -78,14 +78,6 @@ def mask(items: Sequence[Item | str]) -> Column:
     return expr.cast("int")
 
 
-def prepare(df: DataFrame, items: Sequence[Item], filters: Column | None = None,
-            extra: Sequence[Column] = ()) -> DataFrame:
-    """Filter, then project derived items and measure inputs (before aggregation)."""
-    if filters is not None:
-        df = df.where(filters)
-    return df.select(*[i.column() for i in items], *extra)
-
-
 def aggregate_sets(df: DataFrame, rows: Sequence[Item | str], columns: Sequence[Item | str],
                    measures: Sequence[Column]) -> DataFrame:
     """Aggregate every grouping set of the pivot in one pass.

@@ -48,6 +48,17 @@ def code_dimensions(code_list: DataFrame) -> DataFrame:
         "explanation", F.current_timestamp().alias("updated_at"))
 
 
+def with_unknown_members(code_list: DataFrame, name: str = "Unknown") -> DataFrame:
+    """Add a '-' member to every list that lacks one, so that unknown codes map to
+    that member (id 1, since '-' sorts first) instead of the list's first code."""
+    lists = code_list.groupBy("list_name").agg(
+        F.count_if(F.col("code") == "-").alias("__has"))
+    missing = lists.where(F.col("__has") == 0).select(
+        "list_name", F.lit("-").alias("code"), F.lit(name).alias("name"),
+        F.lit(None).cast("string").alias("explanation"))
+    return code_list.unionByName(missing)
+
+
 def code_dimension(dims: DataFrame, list_name: str) -> DataFrame:
     return dims.where(F.col("list_name") == list_name).drop("list_name")
 
@@ -324,6 +335,24 @@ def committee_labels(committees: DataFrame, candidates: DataFrame, codes: CodeDi
             ("party", "party_id", "receiving_committee_party")):
         lab = _code_labels(codes, list_name, prefix)
         out = out.join(lab, F.col(key) == F.col(f"{prefix}__id"), "inner")
+    cand = candidate_labels(candidates, codes, candidate_rows)
+    out = out.join(cand, F.col("linked_candidate_id") == F.col("cand__id"), "left")
+    return out.select(
+        "receiving_committee_id", "receiving_committee_registry_id",
+        "receiving_committee_name", "receiving_committee_treasurer",
+        "receiving_committee_state_code", "receiving_committee_state",
+        "receiving_committee_designation_code", "receiving_committee_designation",
+        "receiving_committee_type_code", "receiving_committee_type",
+        "receiving_committee_party_code", "receiving_committee_party",
+        "candidate_registry_id", "candidate_name", "candidate_party_code", "candidate_party",
+        "candidate_office", "candidate_office_state_code", "candidate_office_state",
+        "candidate_office_district", "candidate_election_year",
+        "candidate_incumbent_challenger_status")
+
+
+def candidate_labels(candidates: DataFrame, codes: CodeDims,
+                     candidate_rows: int | None = None) -> DataFrame:
+    """Each candidate id (``cand__id``) with the candidate labels of the wide view."""
     cand = candidates.select(
         F.col("id").alias("cand__id"), F.col("cand_id").alias("candidate_registry_id"),
         F.col("cand_name").alias("candidate_name"), F.col("party_id").alias("cand_party_id"),
@@ -340,19 +369,12 @@ def committee_labels(committees: DataFrame, candidates: DataFrame, codes: CodeDi
              "candidate_incumbent_challenger_status", False)):
         lab = _code_labels(codes, list_name, prefix, with_code=code)
         cand = cand.join(lab, F.col(key) == F.col(f"{prefix}__id"), "left")
-    cand = bounded_broadcast(cand, known_rows=candidate_rows)
-    out = out.join(cand, F.col("linked_candidate_id") == F.col("cand__id"), "left")
-    return out.select(
-        "receiving_committee_id", "receiving_committee_registry_id",
-        "receiving_committee_name", "receiving_committee_treasurer",
-        "receiving_committee_state_code", "receiving_committee_state",
-        "receiving_committee_designation_code", "receiving_committee_designation",
-        "receiving_committee_type_code", "receiving_committee_type",
-        "receiving_committee_party_code", "receiving_committee_party",
-        "candidate_registry_id", "candidate_name", "candidate_party_code", "candidate_party",
-        "candidate_office", "candidate_office_state_code", "candidate_office_state",
-        "candidate_office_district", "candidate_election_year",
-        "candidate_incumbent_challenger_status")
+    cand = cand.select("cand__id", "candidate_registry_id", "candidate_name",
+                       "candidate_party_code", "candidate_party", "candidate_office",
+                       "candidate_office_state_code", "candidate_office_state",
+                       "candidate_office_district", "candidate_election_year",
+                       "candidate_incumbent_challenger_status")
+    return bounded_broadcast(cand, known_rows=candidate_rows)
 
 
 CONTRIBUTION_VIEW_COLUMNS = (
@@ -398,16 +420,24 @@ def label_fact_codes(fact: DataFrame, codes: CodeDims,
 
 def contribution_view(fact: DataFrame, committees: DataFrame, candidates: DataFrame,
                       codes: CodeDims, committee_rows: int | None = None,
-                      candidate_rows: int | None = None) -> DataFrame:
+                      candidate_rows: int | None = None,
+                      candidate_from: str = "committee") -> DataFrame:
     """Each committee contribution fully labelled.
 
-    The candidate shown is the one linked to the receiving committee, not the
-    fact's own candidate key.  Committee and candidate labels are resolved once
-    per committee and joined to the fact as one table.
+    By default the candidate shown is the one linked to the receiving committee,
+    not the fact's own candidate key; ``candidate_from='fact'`` shows the fact's
+    candidate instead.  Committee and candidate labels are resolved once per
+    committee (or candidate) and joined to the fact as one table.
     """
     labels = bounded_broadcast(committee_labels(committees, candidates, codes, candidate_rows),
                                max_rows=COMMITTEE_LABELS_MAX_ROWS, known_rows=committee_rows)
     out = fact.join(labels, F.col("committee_id") == F.col("receiving_committee_id"), "inner")
+    if candidate_from == "fact":
+        cand_cols = [c for c in CONTRIBUTION_VIEW_COLUMNS if c.startswith("candidate_")]
+        own = candidate_labels(candidates, codes, candidate_rows)
+        out = out.drop(*cand_cols).join(own, F.col("candidate_id") == F.col("cand__id"), "left")
+    elif candidate_from != "committee":
+        raise ValueError("candidate_from is 'committee' or 'fact'")
     out = label_fact_codes(out, codes)
     return out.select(*CONTRIBUTION_VIEW_COLUMNS)
 

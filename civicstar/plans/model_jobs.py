@@ -41,6 +41,11 @@ COLUMN_COMMENTS = {
     "transaction_date": "Transaction date; NULL when the source text is not a valid date",
 }
 
+CODE_COMMENTS = {
+    "id": "Rank of the code within its list (binary order); 1 is the unknown member '-'",
+    "code": "Code as published in the code list",
+}
+
 
 class Star:
     """The model built from one tables folder; each part is built once on demand."""
@@ -238,7 +243,7 @@ def load_code_lists(spark: SparkSession, tables_dir: str,
     published = []
     for list_name in sorted(codes.by_list):
         table = wh.publish(codes.get(list_name), "dimensional", f"dim_{list_name}",
-                           comment=f"Code dimension {list_name}")
+                           comment=f"Code dimension {list_name}", column_comments=CODE_COMMENTS)
         published.append(table.select(F.lit(list_name).alias("list_name"), "*"))
         _report([Check(f"dim_{list_name}", "unique", "id", check_unique(table, "id")),
                  Check(f"dim_{list_name}", "unique", "code", check_unique(table, "code"))],
@@ -389,14 +394,15 @@ def refresh_model(spark: SparkSession, tables_dir: str,
     wh = warehouse or Warehouse.create(spark)
     star = Star(spark, tables_dir)
     counts: list[tuple[str, int]] = []
+    dim_comments = {k: COLUMN_COMMENTS[k] for k in ("id", "source_file_year")}
     for list_name in sorted(star.codes.by_list):
         t = wh.publish(star.codes.get(list_name), "dimensional", f"dim_{list_name}",
-                       comment=f"Code dimension {list_name}")
+                       comment=f"Code dimension {list_name}", column_comments=CODE_COMMENTS)
         counts.append((f"dim_{list_name}", t.count()))
     cand = wh.publish(star.dim_candidate, "dimensional", "dim_candidate",
-                      comment=TABLE_COMMENTS["dim_candidate"])
+                      comment=TABLE_COMMENTS["dim_candidate"], column_comments=dim_comments)
     cmte = wh.publish(star.dim_committee, "dimensional", "dim_committee",
-                      comment=TABLE_COMMENTS["dim_committee"])
+                      comment=TABLE_COMMENTS["dim_committee"], column_comments=dim_comments)
     counts += [("dim_candidate", cand.count()), ("dim_committee", cmte.count())]
     facts = {}
     for name in ("fact_committee_contribution", "fact_individual_contribution"):

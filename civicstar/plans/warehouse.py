@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,4 +41,6 @@ class Warehouse:
         return self.spark.table(name)
 
     def export_path(self, name: str) -> str:
-        return join_path(self.root, "exports", name)
+        """A new folder for one export run: ``exports/<name>/<version>``, so a rerun
+        (also after a stop) writes beside the earlier export, never over it."""
+        return join_path(self.root, "exports", name, f"v-{uuid.uuid4().hex[:12]}")

@@ -21,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from civicstar.operators.clean import PLAIN_DECIMAL
@@ -140,17 +139,6 @@ def feed_rows(parsed: DataFrame, columns: Sequence[str], prefix: str,
         cycle_from_name(F.col(name_col), prefix).alias("source_file_year"))
 
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("cycle", T.StringType()),
-    T.StructField("files", T.LongType()),
-    T.StructField("rows_loaded", T.LongType()),
-    T.StructField("lines_skipped", T.LongType()),
-    T.StructField("empty_lines", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
-
 def cycle_status(parsed: DataFrame, prefix: str, name_col: str = "file_name",
                  expected: Sequence[str] | None = None, errors: DataFrame | None = None
                  ) -> DataFrame:

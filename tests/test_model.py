@@ -70,3 +70,20 @@ def test_fact_defaults_and_ids(spark):
     assert str(rows[1]["transaction_amount"]) == "0.00"
     assert rows[1]["contributor_name"] == ""
     assert {r["party_id"] for r in cand.collect()} == {1, 2}
+
+
+def test_refresh_twice_gives_same_tables(spark, sf001):
+    from civicstar.plans.model_jobs import refresh_model
+    from civicstar.plans.warehouse import Warehouse
+    wh = Warehouse.create(spark)
+    first = {r["model"]: r["rows"] for r in refresh_model(spark, sf001, wh).collect()}
+    fact1 = sorted(map(tuple, spark.table("dimensional.fact_committee_contribution").collect()),
+                   key=str)
+    second = {r["model"]: r["rows"] for r in refresh_model(spark, sf001, wh).collect()}
+    fact2 = sorted(map(tuple, spark.table("dimensional.fact_committee_contribution").collect()),
+                   key=str)
+    assert first == second and fact1 == fact2
+    assert first["dim_candidate"] == spark.read.parquet(f"{sf001}/candidate.parquet").count() + 1
+    comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED dimensional.dim_candidate").collect()
+               if r["col_name"] == "Comment"]
+    assert comment and "Candidates" in comment[0]["data_type"]
