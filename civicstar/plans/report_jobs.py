@@ -39,8 +39,6 @@ DERIVATIONS = {
     "day_of_week": D.day_of_week, "iso_day_of_week": D.iso_day_of_week,
     "day_name": D.day_name, "iso_time": D.iso_time,
 }
-# Largest number of stored reports read into one job plan.
-MAX_REPORTS = 10_000
 
 
 def parsed_reports(saved: DataFrame) -> DataFrame:
@@ -128,30 +126,48 @@ def build_report(definition: dict, source: DataFrame) -> DataFrame:
 
 
 RESULT_SCHEMA = "report_id bigint, report_name string, status string, result string"
+# Reports planned together in one job; results of each batch are written out, so
+# plans stay small however many reports are stored.
+REPORTS_PER_JOB = 25
 
 
-def run_saved_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_saved_report(spark: SparkSession, tables_dir: str,
+                     reports_per_job: int = REPORTS_PER_JOB) -> DataFrame:
     """Every stored report run on its datasource; one row per result row with the
-    row as JSON, or one row with the rejection reason for an invalid report."""
+    row as JSON, or one row with the rejection reason for an invalid report.
+
+    Definitions stream to the driver one partition at a time; each batch of
+    reports runs as one distributed job whose result (with the batch's
+    rejections) is written as Parquet under the shared checkpoint folder, and
+    the batches are read back together.
+    """
+    from civicstar.session import join_path, new_work_dir
     saved = read_table(spark, tables_dir, "saved_report")
-    n = saved.count()
-    if n > MAX_REPORTS:
-        raise ValueError(f"{n} stored reports exceed {MAX_REPORTS} per run")
-    specs = saved.select("report_id", "report_name", "spec").collect()
-    results, rejected = [], []
+    root = new_work_dir(spark, "saved-reports")
     sources: dict[str, DataFrame] = {}
-    for r in specs:
+    results: list[DataFrame] = []
+    rejected: list[tuple] = []
+    batch_no = 0
+
+    def flush() -> None:
+        nonlocal results, rejected, batch_no
+        out = spark.createDataFrame(rejected, RESULT_SCHEMA)
+        for part in results:
+            out = out.unionByName(part)
+        out.write.mode("errorifexists").parquet(join_path(root, f"batch-{batch_no:06d}"))
+        results, rejected, batch_no = [], [], batch_no + 1
+
+    for r in saved.select("report_id", "report_name", "spec").toLocalIterator():
         try:
             definition = json.loads(r["spec"])
-        except json.JSONDecodeError as exc:
-            rejected.append((r["report_id"], r["report_name"], f"invalid: {exc.msg}", None))
-            continue
-        name = definition.get("datasource")
-        try:
+            name = definition.get("datasource")
             if name not in sources:
                 sources[name] = read_table(spark, tables_dir, name)
             out = build_report(definition, sources[name])
-        except (KeyError, ValueError) as exc:
+        except json.JSONDecodeError as exc:
+            rejected.append((r["report_id"], r["report_name"], f"invalid: {exc.msg}", None))
+            continue
+        except (KeyError, ValueError, AttributeError, TypeError) as exc:
             rejected.append((r["report_id"], r["report_name"], f"rejected: {exc}", None))
             continue
         except Exception as exc:  # an unreadable datasource rejects only its report
@@ -163,7 +179,7 @@ def run_saved_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.lit("ok").alias("status"),
                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in out.columns]),
                                             {"ignoreNullFields": "false"}).alias("result")))
-    out = spark.createDataFrame(rejected, RESULT_SCHEMA)
-    for part in results:
-        out = out.unionByName(part)
-    return out
+        if len(results) >= reports_per_job:
+            flush()
+    flush()
+    return spark.read.schema(RESULT_SCHEMA).parquet(join_path(root, "batch-*"))
