@@ -117,6 +117,45 @@ class Star:
                                              self.committee_rows)
 
 
+class PublishedStar(Star):
+    """The model as published by ``refresh_model``: dimensions and facts are read
+    from the catalog layer instead of being rebuilt from the raw feeds, so
+    analysis jobs over a large model scan the stored tables only."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, database: str = "dimensional"):
+        super().__init__(spark, tables_dir)
+        self.database = database
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
+
+    @cached_property
+    def code_frame(self) -> DataFrame:
+        parts = [self._table(f"dim_{n}").select(F.lit(n).alias("list_name"), "*")
+                 for n in M.CODE_LISTS
+                 if self.spark.catalog.tableExists(f"{self.database}.dim_{n}")]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    @cached_property
+    def dim_candidate(self) -> DataFrame:
+        return self._table("dim_candidate")
+
+    @cached_property
+    def dim_committee(self) -> DataFrame:
+        return self._table("dim_committee")
+
+    @cached_property
+    def fact_committee_contribution(self) -> DataFrame:
+        return self._table("fact_committee_contribution")
+
+    @cached_property
+    def fact_individual_contribution(self) -> DataFrame:
+        return self._table("fact_individual_contribution")
+
+
 # ------------------------------------------------------------------ data tests
 
 ID_COLUMNS = {

@@ -87,3 +87,18 @@ def test_refresh_twice_gives_same_tables(spark, sf001):
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED dimensional.dim_candidate").collect()
                if r["col_name"] == "Comment"]
     assert comment and "Candidates" in comment[0]["data_type"]
+
+
+def test_published_star_reads_the_catalog(spark, sf001):
+    from civicstar.plans import model as M
+    from civicstar.plans.model_jobs import PublishedStar, Star, refresh_model
+    from civicstar.plans.warehouse import Warehouse
+    refresh_model(spark, sf001, Warehouse.create(spark))
+    published = PublishedStar(spark, sf001)
+    built = Star(spark, sf001)
+    a = published.contribution_summary()
+    b = built.contribution_summary()
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    plan = published.contribution_view()._jdf.queryExecution().optimizedPlan().toString()
+    assert "dimensional" in plan or "Relation" in plan
+    assert set(published.codes.by_list) == set(M.CODE_LISTS) & set(built.codes.by_list)
