@@ -154,7 +154,8 @@ def with_distribution_stats(df: DataFrame, column: str, keep: Sequence[str]) ->
     staged = staged.withColumn("__r", _runs(F.col("__s"), finish))
     return staged.select(*keep, F.col("__median").alias("median"),
                          _median_of_sorted("__dev").alias("mad"),
-                         F.col("__r.mode").alias("mode"), F.col("__r.entropy").alias("entropy"))
+                         F.col("__r.mode").alias("mode"),
+                         F.coalesce(F.col("__r.entropy"), F.lit(0.0)).alias("entropy"))
 
 
 def array_boolean_stats(flags: str | Column) -> dict[str, Column]:

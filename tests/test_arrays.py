@@ -40,6 +40,7 @@ def test_distribution_stats_brute_force(spark):
     assert (out[1]["median"], out[1]["mode"], out[1]["entropy"]) == (None, None, 0.0)
     assert (out[5]["median"], out[5]["mode"]) == (5.0, 8.0)
     assert out[4]["mode"] == -1.0
+    assert (out[2]["median"], out[2]["mode"], out[2]["entropy"]) == (None, None, 0.0)
 
 
 def test_boolean_stats(spark):
