@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.operators.quality import (REPORT_SCHEMA, Check, check_not_null, check_relationship,
+from civicstar.operators.quality import (REPORT_SCHEMA, Check, check_relationship,
                                          check_rowcount, check_rowcount_with_default,
                                          check_unique, check_unique_combination, failures)
 from civicstar.operators import quality as Q

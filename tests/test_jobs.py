@@ -1,6 +1,7 @@
 """Jobs without reference SQL, checked by their laws against brute force."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -75,3 +76,37 @@ def test_data_tests_brute_force(spark, sf001):
     assert report[("fact_individual_contribution", "relationships", "committee_id")] == 0
     assert report[("dim_state", "unique", "code")] == 0
     assert len(report) == 117
+
+
+def test_mart_total_equals_fact_total(spark, sf001):
+    star = model_jobs.Star(spark, sf001)
+    mart = star.contribution_summary().agg(F.sum("total")).first()[0]
+    fact = star.fact_committee_contribution.agg(F.sum("transaction_amount")).first()[0]
+    assert mart == fact
+    summary = star.individual_receipts_summary().agg(F.sum("receipts"), F.sum("total")).first()
+    ind = star.fact_individual_contribution.agg(F.count(F.lit(1)),
+                                                F.sum("transaction_amount")).first()
+    assert tuple(summary) == tuple(ind)
+
+
+def test_subtotals_equal_direct_aggregates(spark, sf001):
+    sub = analysis_jobs.pivot_subtotals(spark, sf001).collect()
+    r = analysis_jobs.receipts(spark, sf001)
+    by_year = {x[0]: (x[1], x[2]) for x in r.groupBy("source_file_year").agg(
+        F.count(F.lit(1)), F.sum("amount")).collect()}
+    for row in sub:
+        if row["totals_mask"] == 1:
+            assert (row["row_count"], row["amount_sum"]) == by_year[row["source_file_year"]]
+    grand = [x for x in sub if x["totals_mask"] == 3]
+    assert len(grand) == 1 and grand[0]["row_count"] == r.count()
+    cross = analysis_jobs.pivot_cross_totals(spark, sf001).collect()
+    corner = [x for x in cross if x["row_mask"] == 1 and x["column_mask"] == 1]
+    assert corner[0]["row_count"] == r.count()
+
+
+def test_hot_keys_are_pre_aggregated(spark, sf001):
+    plan = model_jobs.Star(spark, sf001).individual_receipts_summary() \
+        ._jdf.queryExecution().executedPlan().toString()
+    # The fact is combined map-side by (cycle, committee, state) before any shuffle.
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*committee_id[^\]]*\], "
+                     r"functions=\[partial_count", plan)
