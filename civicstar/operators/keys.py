@@ -56,12 +56,13 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
               frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
-        offsets.append(running)
+        offsets.append((part, running))
         running += counts.get(part, 0)
-    if not offsets:
-        offsets = [0]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PART) + 1)
-    numbered = frozen.withColumn(id_col, (offset + F.col(_POS) + F.lit(start)).cast("bigint"))
+    # One small row per range, joined by broadcast: a literal array would grow
+    # with the number of ranges into one huge expression.
+    table = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, __sk_offset bigint")
+    numbered = frozen.join(F.broadcast(table), _PART).withColumn(
+        id_col, (F.col("__sk_offset") + F.col(_POS) + F.lit(start)).cast("bigint"))
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
 

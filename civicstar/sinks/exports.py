@@ -78,15 +78,14 @@ def export_json_arrays(df: DataFrame, path: str) -> None:
     framed = (objects.withColumn("part", F.spark_partition_id())
               .withColumn("pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
               .checkpoint(eager=True))
-    counts = {r["part"]: r["n"] for r in framed.groupBy("part").count()
-              .withColumnRenamed("count", "n").collect()}
-    size = max(counts, default=-1) + 1
-    last = F.element_at(F.array(*[F.lit(counts.get(p, 0) - 1) for p in range(size)] or
-                                [F.lit(-1)]), F.col("part") + 1)
+    last = framed.groupBy("part").agg((F.count(F.lit(1)) - 1).alias("last"))
     line = F.concat(F.when(F.col("pos") == 0, F.lit("[")).otherwise(F.lit(",")),
                     F.col("obj"),
-                    F.when(F.col("pos") == last, F.lit("]")).otherwise(F.lit("")))
-    framed.select(line.alias("value")).write.mode("errorifexists").text(path)
+                    F.when(F.col("pos") == F.col("last"), F.lit("]")).otherwise(F.lit("")))
+    # One row per partition, broadcast back to its rows; the join keeps each
+    # row in its partition, so each file is still one array.
+    framed.join(F.broadcast(last), "part").select(line.alias("value")) \
+        .write.mode("errorifexists").text(path)
 
 
 def convert_format(df: DataFrame, path: str, fmt: str,
