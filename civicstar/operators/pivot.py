@@ -187,8 +187,9 @@ def pivot_wide(long_df: DataFrame, rows: Sequence[str], column: str, value: str,
     # Pivot on the position of each member, then name the columns: members that
     # differ only in case stay separate columns.
     values = list(values)
-    position = F.array_position(F.array(*[F.lit(v) for v in values]), F.col("__pivot_key"))
-    keyed = keyed.withColumn("__pivot_pos", position.cast("int"))
+    positions = long_df.sparkSession.createDataFrame(
+        [(v, i + 1) for i, v in enumerate(values)], "__pivot_key string, __pivot_pos int")
+    keyed = keyed.join(F.broadcast(positions), "__pivot_key", "left")
     wide = (keyed.groupBy(*rows).pivot("__pivot_pos", list(range(1, len(values) + 1)))
             .agg(F.first(value)))
     if sort:
