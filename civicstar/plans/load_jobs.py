@@ -50,7 +50,8 @@ def load_feed_files(spark: SparkSession, landing_dir: str, feed: Feed | str,
     rows = S.feed_rows(parsed, columns, feed.prefix, ingest)
     status = S.cycle_status(parsed, feed.prefix, expected=expected_cycles)
     table = wh.publish(rows, "raw", feed.table, comment=feed.title,
-                       partition_by=("source_file_year",))
+                       partition_by=("source_file_year",),
+                       cluster_by=("source_file_name", "source_file_row_number"))
     status = wh.publish(status, "raw", f"{feed.table}_load_status",
                         comment=f"Per-cycle outcome of the last {feed.table} load")
     parsed.unpersist()
@@ -82,7 +83,8 @@ def load_zip_archives(spark: SparkSession, archive_dir: str, feed: Feed | str,
     rows = S.feed_rows(parsed, columns, feed.prefix, ingest)
     status = S.cycle_status(parsed, feed.prefix, expected=expected_cycles, errors=errors)
     table = wh.publish(rows, "raw", feed.table, comment=feed.title,
-                       partition_by=("source_file_year",))
+                       partition_by=("source_file_year",),
+                       cluster_by=("source_file_name", "source_file_row_number"))
     status = wh.publish(status, "raw", f"{feed.table}_load_status",
                         comment=f"Per-cycle outcome of the last {feed.table} load")
     lines.unpersist()

@@ -333,7 +333,8 @@ def _publish_fact(spark: SparkSession, star: Star, name: str, frame: DataFrame,
                   warehouse: Warehouse | None) -> DataFrame:
     wh = warehouse or Warehouse.create(spark)
     table = wh.publish(frame, "dimensional", name, comment=TABLE_COMMENTS[name],
-                       column_comments=COLUMN_COMMENTS, partition_by=("source_file_year",))
+                       column_comments=COLUMN_COMMENTS, partition_by=("source_file_year",),
+                       cluster_by=("id",))
     _report([Check(name, "rowcount_match", raw, check_rowcount(table, star.raw(raw))),
              Check(name, "unique", "id", check_unique(table, "id"))], spark)
     return table.select(*frame.columns)
@@ -446,7 +447,8 @@ def refresh_model(spark: SparkSession, tables_dir: str,
     facts = {}
     for name in ("fact_committee_contribution", "fact_individual_contribution"):
         t = wh.publish(getattr(star, name), "dimensional", name, comment=TABLE_COMMENTS[name],
-                       column_comments=COLUMN_COMMENTS, partition_by=("source_file_year",))
+                       column_comments=COLUMN_COMMENTS, partition_by=("source_file_year",),
+                       cluster_by=("id",))
         facts[name] = t
         counts.append((name, t.count()))
     cv = publish_view(M.candidate_view(cand, star.codes), "candidate_view")

@@ -33,11 +33,13 @@ class Warehouse:
 
     def publish(self, df: DataFrame, layer: str, table: str, *, comment: str | None = None,
                 column_comments: dict[str, str] | None = None,
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
+                partition_by: tuple[str, ...] = (),
+                cluster_by: tuple[str, ...] = ()) -> DataFrame:
         """Full refresh of ``layer.table`` and the table read back from the catalog."""
         name = f"{layer}.{table}"
         full_refresh(df, name, self.table_root(layer, table), partition_by=partition_by,
-                     table_comment=comment, column_comments=column_comments)
+                     cluster_by=cluster_by, table_comment=comment,
+                     column_comments=column_comments)
         return self.spark.table(name)
 
     def export_path(self, name: str) -> str:

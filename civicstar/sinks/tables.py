@@ -30,6 +30,7 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def full_refresh(df: DataFrame, table: str, root: str, *,
                  partition_by: Sequence[str] = (),
+                 cluster_by: Sequence[str] = (),
                  table_comment: str | None = None,
                  column_comments: Mapping[str, str] | None = None,
                  version: str | None = None) -> str:
@@ -37,12 +38,19 @@ def full_refresh(df: DataFrame, table: str, root: str, *,
 
     Writes Parquet to ``<root>/<version>`` (a new folder), then re-registers the
     table there with its table and column comments.  Returns the folder.
+
+    With ``partition_by``, rows are first range-partitioned by the partition
+    columns and ``cluster_by`` (a high-cardinality key), so each task holds a
+    contiguous slice of one partition value: about one file per task instead of
+    one per task and partition value, and no task holds a whole partition value.
     """
     spark = df.sparkSession
     version = version or f"v-{uuid.uuid4().hex[:12]}"
     location = join_path(root, version)
     comments = dict(column_comments or {})
     out = df
+    if partition_by and cluster_by:
+        out = out.repartitionByRange(*partition_by, *cluster_by)
     for col_name, comment in comments.items():
         out = out.withMetadata(col_name, {"comment": comment})
     writer = out.write.mode("errorifexists").format("parquet")
