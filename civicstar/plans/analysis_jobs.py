@@ -290,3 +290,32 @@ def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file_name", "source_file_row_number").alias("source_lines"))
     return out.where(F.col("rows") > 1)
+
+
+def donor_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Individual receipts per cycle from contributor state to the receiving
+    committee's state: an origin-destination pivot over the individual fact.
+
+    The fact is summed by (cycle, contributor state id, committee id) first;
+    committee states and state codes are then joined to those partial sums.
+    """
+    from civicstar.operators.lookups import bounded_broadcast
+    from civicstar.plans.model_jobs import Star
+    star = Star(spark, tables_dir)
+    pre = star.fact_individual_contribution.groupBy(
+        "source_file_year", "state_id", "committee_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("transaction_amount").alias("__amount"))
+    cmte = bounded_broadcast(star.dim_committee.select(
+        F.col("id").alias("committee_id"), F.col("state_id").alias("committee_state_id")),
+        known_rows=star.committee_rows)
+    codes = star.codes
+    states = codes.get("state")
+    origin = F.broadcast(states.select(F.col("id").alias("state_id"),
+                                       F.col("code").alias("contributor_state_code")))
+    destination = F.broadcast(states.select(F.col("id").alias("committee_state_id"),
+                                            F.col("code").alias("committee_state_code")))
+    out = pre.join(cmte, "committee_id").join(origin, "state_id") \
+        .join(destination, "committee_state_id")
+    return out.groupBy("source_file_year", "contributor_state_code", "committee_state_code").agg(
+        F.sum("__n").cast("bigint").alias("receipts"),
+        F.sum("__amount").cast("decimal(20,2)").alias("total"))
