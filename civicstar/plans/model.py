@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from civicstar.operators.clean import parse_amount, parse_date
+from civicstar.operators.clean import parse_amount, parse_date, project_captions
 from civicstar.operators.keys import surrogate_key
 from civicstar.operators.lookups import (bounded_broadcast, lookup_key, lookup_versioned_key)
 
@@ -505,7 +505,7 @@ def contribution_summary(fact: DataFrame, committees: DataFrame, candidates: Dat
 
 def published_summary(summary: DataFrame) -> DataFrame:
     """The mart with its published display captions."""
-    return summary.select(*[F.col(c).alias(SUMMARY_CAPTIONS[c]) for c in summary.columns])
+    return project_captions(summary, {c: SUMMARY_CAPTIONS[c] for c in summary.columns})
 
 
 def individual_receipts_summary(fact: DataFrame, committees: DataFrame,

@@ -7,7 +7,6 @@ only chosen here when the session names none (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,11 +84,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
                      max_partitions: int = 100_000) -> dict[str, str]:
     """Partition sizing for a given input volume.

@@ -40,3 +40,16 @@ def test_labels(spark):
     out = df.select(display_text("s"), grouped_number("n"), grouped_number("x", 2)).collect()
     assert tuple(out[0]) == ("a b", "12,345", "-1,234.50")
     assert tuple(out[1]) == (NULL_SYMBOL, "0", "2.68")
+
+
+def test_captions_and_label_helpers(spark):
+    from civicstar.operators.clean import date_text, padded_number, project_captions
+    from civicstar.session import cluster_settings
+    df = spark.createDataFrame([(3, dt.date(2024, 3, 1), "x")], "m int, d date, `a.b` string")
+    out = project_captions(df.select(padded_number("m").alias("m"), date_text("d").alias("d"),
+                                     "`a.b`"), {"m": "Month", "d": "Date", "a.b": "Dotted name"})
+    assert out.columns == ["Month", "Date", "Dotted name"]
+    assert tuple(out.first()) == ("03", "2024-03-01", "x")
+    big = cluster_settings(100 * 2 ** 40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(cluster_settings(1)["spark.sql.shuffle.partitions"]) == 200
