@@ -1,8 +1,10 @@
 """The ten filter types as boolean Columns, with the NULL rules of a pivot filter.
 
-NULL can be a listed value.  Including filters keep NULL rows only when NULL is
-listed; excluding list and pattern filters keep NULL rows unless NULL is
-listed; excluding range and array filters drop NULL rows.
+Scalar filters are plain predicates (no wrapping ``coalesce``), so Catalyst
+pushes them to the Parquet scan; where a predicate is NULL it keeps no row,
+exactly like false.  NULL can be a listed value.  Including filters keep NULL
+rows only when NULL is listed; excluding list and pattern filters keep NULL
+rows unless NULL is listed; excluding range and array filters drop NULL rows.
 """
 
 from __future__ import annotations
@@ -23,10 +25,6 @@ def _split(values: Sequence[object]) -> tuple[list[object], bool]:
     return plain, len(plain) != len(values)
 
 
-def _fold(col: Column, ignore_case: bool) -> Column:
-    return F.lower(col) if ignore_case else col
-
-
 def filter_in(item: str | Column, values: Sequence[object], ignore_case: bool = False) -> Column:
     """Membership; NULL rows pass only if NULL is listed."""
     col = _c(item)
@@ -36,7 +34,6 @@ def filter_in(item: str | Column, values: Sequence[object], ignore_case: bool =
             else F.lit(False)
     else:
         cond = col.isin(plain) if plain else F.lit(False)
-    cond = F.coalesce(cond, F.lit(False))
     return (cond | col.isNull()) if has_null else cond
 
 
@@ -57,15 +54,13 @@ def filter_not_in(item: str | Column, values: Sequence[object],
 
 def _like_any(col: Column, patterns: Sequence[str], ignore_case: bool) -> Column:
     text = col.cast("string")
-    cond = F.lit(False)
+    cond = None
     for p in patterns:
         # Patterns carry no escape character, so a backslash is literal.
         p = p.replace("\\", "\\\\")
-        if ignore_case:
-            cond = cond | F.lower(text).like(p.lower())
-        else:
-            cond = cond | text.like(p)
-    return cond
+        one = F.lower(text).like(p.lower()) if ignore_case else text.like(p)
+        cond = one if cond is None else cond | one
+    return cond if cond is not None else F.lit(False)
 
 
 def filter_like(item: str | Column, patterns: Sequence[str | None],
@@ -73,7 +68,7 @@ def filter_like(item: str | Column, patterns: Sequence[str | None],
     """Any pattern matches ('%' any run, '_' one character); non-text is cast."""
     col = _c(item)
     plain, has_null = _split(patterns)
-    cond = F.coalesce(_like_any(col, plain, ignore_case), F.lit(False))
+    cond = _like_any(col, plain, ignore_case)
     return (cond | col.isNull()) if has_null else cond
 
 
@@ -91,10 +86,11 @@ def filter_not_like(item: str | Column, patterns: Sequence[str | None],
 def filter_between(item: str | Column, ranges: Sequence[tuple[object, object]]) -> Column:
     """Inside any inclusive (low, high) range."""
     col = _c(item)
-    cond = F.lit(False)
+    cond = None
     for lo, hi in ranges:
-        cond = cond | col.between(lo, hi)
-    return F.coalesce(cond, F.lit(False))
+        one = col.between(lo, hi)
+        cond = one if cond is None else cond | one
+    return cond if cond is not None else F.lit(False)
 
 
 def filter_not_between(item: str | Column, ranges: Sequence[tuple[object, object]]) -> Column:
@@ -103,7 +99,7 @@ def filter_not_between(item: str | Column, ranges: Sequence[tuple[object, object
     cond = col.isNotNull()
     for lo, hi in ranges:
         cond = cond & ~col.between(lo, hi)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def _array_of(col: Column, kind: str) -> Column:
@@ -144,13 +140,12 @@ def filter_not_has_all(item: str | Column, values: Sequence[object],
 def contains_any(item: str | Column, terms: Sequence[str], ignore_case: bool = True) -> Column:
     """The text contains any term (literally); NULL never matches."""
     col = _c(item).cast("string")
-    cond = F.lit(False)
+    cond = None
     for t in terms:
-        if ignore_case:
-            cond = cond | F.contains(F.lower(col), F.lit(t.lower()))
-        else:
-            cond = cond | F.contains(col, F.lit(t))
-    return F.coalesce(cond, F.lit(False))
+        one = F.contains(F.lower(col), F.lit(t.lower())) if ignore_case else \
+            F.contains(col, F.lit(t))
+        cond = one if cond is None else cond | one
+    return cond if cond is not None else F.lit(False)
 
 
 FILTERS = {

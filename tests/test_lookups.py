@@ -56,3 +56,11 @@ def test_unknown_members_and_candidate_from_fact(spark, sf001):
     got = {r["sub_id"]: r["candidate_registry_id"] for r in by_fact.collect()}
     for r in linked.select("sub_id", "expect").collect():
         assert got[r["sub_id"]] == r["expect"]
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    from civicstar.plans import analysis_jobs
+    pl = analysis_jobs.pivot_long(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "In(entity_tp, [IND])" in pl or "EqualTo(entity_tp,IND)" in pl
+    scan = [line for line in pl.splitlines() if "FileScan parquet" in line][0]
+    assert "memo_text" not in scan and "transaction_amt" in scan
