@@ -32,12 +32,14 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "id",
-                  start: int = 1, num_ranges: int | None = None) -> DataFrame:
+                  start: int = 1, num_ranges: int | None = None,
+                  stats: dict | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
     Rows that tie on the whole key get consecutive numbers in an unspecified
     order.  The work is spread over ``num_ranges`` range partitions (default:
     ``spark.sql.shuffle.partitions``); no step moves all rows through one task.
+    ``stats``, if given, receives the number of rows as ``stats["rows"]``.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,6 +60,8 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
     for part in range(max(counts, default=-1) + 1):
         offsets.append((part, running))
         running += counts.get(part, 0)
+    if stats is not None:
+        stats["rows"] = running
     # One small row per range, joined by broadcast: a literal array would grow
     # with the number of ranges into one huge expression.
     table = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, __sk_offset bigint")

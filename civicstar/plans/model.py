@@ -118,7 +118,7 @@ def with_default_member(dim: DataFrame, row: Mapping[str, object]) -> DataFrame:
     return default.unionByName(dim)
 
 
-def dim_candidate(candidate: DataFrame, codes: CodeDims) -> DataFrame:
+def dim_candidate(candidate: DataFrame, codes: CodeDims, stats: dict | None = None) -> DataFrame:
     """Cycle-versioned candidate dimension: one row per raw row plus the default.
 
     Ids count from 2 in order of ``cand_id`` (NULL last), then cycle, file and
@@ -144,14 +144,17 @@ def dim_candidate(candidate: DataFrame, codes: CodeDims) -> DataFrame:
         _text("source_file_year").alias("source_file_year"),
         F.col("source_file_year").alias("__cycle"), "source_file_name",
         "source_file_row_number")
+    counted: dict = {}
     keyed = surrogate_key(shaped, ["cand_id", "__cycle", "source_file_name",
-                                   "source_file_row_number"], start=2)
+                                   "source_file_row_number"], start=2, stats=counted)
     keyed = keyed.drop("__cycle", "source_file_name", "source_file_row_number")
+    if stats is not None:
+        stats["rows"] = counted["rows"] + 1
     return with_default_member(keyed, CANDIDATE_DEFAULT)
 
 
 def dim_committee(committee: DataFrame, candidates: DataFrame, codes: CodeDims,
-                  candidate_rows: int | None = None) -> DataFrame:
+                  candidate_rows: int | None = None, stats: dict | None = None) -> DataFrame:
     """Cycle-versioned committee dimension with the same-cycle candidate.
 
     ``org_tp`` is looked up both as an entity type and as an interest-group
@@ -180,9 +183,13 @@ def dim_committee(committee: DataFrame, candidates: DataFrame, codes: CodeDims,
         _text("source_file_year").alias("source_file_year"),
         F.col("source_file_year").alias("__cycle"), "source_file_name",
         "source_file_row_number")
+    counted: dict = {}
     keyed = surrogate_key(shaped, ["cmte_id", "__cycle", "source_file_name",
-                                   "source_file_row_number", "candidate_id"], start=2)
+                                   "source_file_row_number", "candidate_id"], start=2,
+                          stats=counted)
     keyed = keyed.drop("__cycle", "source_file_name", "source_file_row_number")
+    if stats is not None:
+        stats["rows"] = counted["rows"] + 1
     return with_default_member(keyed, COMMITTEE_DEFAULT)
 
 

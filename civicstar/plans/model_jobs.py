@@ -53,6 +53,7 @@ class Star:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._counts: dict[str, dict] = {}
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -67,20 +68,26 @@ class Star:
 
     @cached_property
     def dim_candidate(self) -> DataFrame:
-        return M.dim_candidate(self.raw("candidate"), self.codes)
+        return M.dim_candidate(self.raw("candidate"), self.codes, self._stats("candidate"))
 
     @cached_property
     def candidate_rows(self) -> int:
-        return self.dim_candidate.count()
+        dim = self.dim_candidate
+        return self._counts.get("candidate", {}).get("rows") or dim.count()
 
     @cached_property
     def dim_committee(self) -> DataFrame:
         return M.dim_committee(self.raw("committee"), self.dim_candidate, self.codes,
-                               self.candidate_rows)
+                               self.candidate_rows, self._stats("committee"))
 
     @cached_property
     def committee_rows(self) -> int:
-        return self.dim_committee.count()
+        dim = self.dim_committee
+        return self._counts.get("committee", {}).get("rows") or dim.count()
+
+    def _stats(self, name: str) -> dict:
+        """Row counts reported while building a dimension (saves a count job)."""
+        return self._counts.setdefault(name, {})
 
     @cached_property
     def fact_committee_contribution(self) -> DataFrame:
