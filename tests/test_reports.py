@@ -45,3 +45,42 @@ def test_needed_columns(spark):
     got = {r["report_id"]: sorted(r["need"]) for r in R.parsed_reports(df).select(
         "report_id", R.needed_columns(F.col("s")).alias("need")).collect()}
     assert got == {1: ["a", "b", "c"]}
+
+
+def test_run_saved_report_against_brute_force(spark):
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="reports-")
+    rows = [("CA", "IND", "10.00"), ("CA", "ORG", "5.00"), ("NY", "IND", "2.50"),
+            (None, "IND", "1"), ("NY", "IND", "abc")]
+    spark.createDataFrame(rows, "state string, entity_tp string, transaction_amt string") \
+        .write.parquet(os.path.join(root, "individual_contribution.parquet"))
+    good = {"datasource": "individual_contribution", "rows": [{"column": "state"}],
+            "cells": [{"column": "transaction_amt", "aggregator": "sum", "cast": "decimal(10,2)"}],
+            "filters": [{"column": "entity_tp", "type": "in", "values": ["IND"]}]}
+    bad = {"datasource": "individual_contribution", "rows": [{"column": "nope"}]}
+    # Made-up stored report definitions, one truncated.
+    saved = [(1, "by state", json.dumps(good)), (2, "missing", json.dumps(bad)),
+             (3, "broken", '{"rows": [')]
+    spark.createDataFrame(saved, "report_id long, report_name string, spec string") \
+        .withColumn("created_at", F.current_timestamp()) \
+        .write.parquet(os.path.join(root, "saved_report.parquet"))
+    out = R.run_saved_report(spark, root, reports_per_job=1).collect()
+    status = {r["report_id"]: r["status"] for r in out}
+    assert status[2].startswith("rejected") and status[3].startswith("invalid")
+    sums = {}
+    for r in out:
+        if r["report_id"] == 1:
+            obj = json.loads(r["result"])
+            sums[obj["state"]] = obj["sum_transaction_amt_0"]
+    expect = {}
+    for state, entity, amt in rows:
+        if entity == "IND":
+            try:
+                value = float(amt)
+            except ValueError:
+                value = None
+            if value is not None:
+                expect[state] = expect.get(state, 0.0) + value
+    assert {k: float(v) for k, v in sums.items()} == expect

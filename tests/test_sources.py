@@ -113,3 +113,34 @@ def test_scan_feed(spark):
     rows = S.scan_feed(spark, root, COLS, "indiv").orderBy("source_file_row_number").collect()
     assert [(r["a"], r["b"], r["source_file_row_number"], r["source_file_year"]) for r in rows] == \
         [("a", "b", 1, "2024"), (None, "x", 3, "2024")]
+
+
+def test_group_files_by_schema(spark):
+    # Made-up landed lines: two files share a layout, one differs in a type.
+    rows = [("a.csv", 1, "id,amount,day"), ("a.csv", 2, "1,2.5,2024-01-02"),
+            ("b.csv", 1, "id,amount,day"), ("b.csv", 2, "7,10,2023-05-06"),
+            ("c.csv", 1, "id,amount,day"), ("c.csv", 2, "x,1.5,2024-01-02"),
+            ("d.txt", 1, "1|2|3"), ("d.txt", 2, "4|5|6")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    out = {r["file_name"]: r for r in
+           DL.group_files_by_schema(lines, DL.profile_dialects(lines)).collect()}
+    assert out["a.csv"]["columns"] == ["id BIGINT", "amount DOUBLE", "day DATE"]
+    assert out["b.csv"]["columns"] == ["id BIGINT", "amount BIGINT", "day DATE"]
+    assert out["c.csv"]["columns"][0] == "id VARCHAR"
+    assert out["d.txt"]["columns"] == ["column0 BIGINT", "column1 BIGINT", "column2 BIGINT"]
+    assert len({r["schema_group"] for r in out.values()}) == 4
+    same = DL.group_files_by_schema(lines.where("file_name != 'b.csv'").union(
+        lines.where("file_name = 'a.csv'").selectExpr("'e.csv' as file_name", "line_no", "line")),
+        DL.profile_dialects(lines.where("file_name != 'b.csv'").union(
+            lines.where("file_name = 'a.csv'").selectExpr("'e.csv'", "line_no", "line"))))
+    got = {r["file_name"]: (r["schema_group"], r["group_size"]) for r in same.collect()}
+    assert got["a.csv"] == got["e.csv"] and got["a.csv"][1] == 2
+
+
+def test_corrupt_archive_is_an_error_row(spark):
+    root = tempfile.mkdtemp(prefix="badzip-")
+    with open(os.path.join(root, "indiv20_000.zip"), "wb") as fh:
+        # Made-up bytes that are not a ZIP archive.
+        fh.write(b"not a zip archive")
+    out = zip_member_lines(spark, root).collect()
+    assert len(out) == 1 and out[0]["line"] is None and "BadZipFile" in out[0]["error"]
