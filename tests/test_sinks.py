@@ -65,3 +65,15 @@ def test_exports_round_trip(spark):
             if text.strip():
                 objs += json.loads(text)
     assert len(objs) == 3 and all("t" in o for o in objs)
+
+
+def test_parquet_export_is_snappy(spark):
+    import pyarrow.parquet as pq
+    root = new_work_dir(spark, "snappy")
+    df = spark.createDataFrame([(i, str(i)) for i in range(100)], "i long, s string")
+    assert X.export_parquet(df, root + "/pq") == 100
+    path = root.replace("file:", "") + "/pq"
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    meta = pq.ParquetFile(os.path.join(path, files[0])).metadata
+    assert meta.row_group(0).column(0).compression == "SNAPPY"
+    assert X.export_parquet(df, root + "/zstd", codec="zstd", compression_level=3) == 100
