@@ -144,3 +144,22 @@ def test_corrupt_archive_is_an_error_row(spark):
         fh.write(b"not a zip archive")
     out = zip_member_lines(spark, root).collect()
     assert len(out) == 1 and out[0]["line"] is None and "BadZipFile" in out[0]["error"]
+
+
+def test_import_reports_every_feed_and_cycle(spark):
+    from collections import Counter
+
+    from civicstar.plans import load_jobs
+    from civicstar.tables import FEEDS
+    root = tempfile.mkdtemp(prefix="import-")
+    for f in FEEDS:
+        with open(os.path.join(root, f"{f.prefix}_header_file.csv"), "w") as fh:
+            fh.write(",".join(c.upper() for c in f.columns))
+    # One made-up candidate line for cycle 2020; every other feed and cycle is missing.
+    with open(os.path.join(root, "cn20_000.txt"), "w") as fh:
+        fh.write("|".join(["H1"] + [""] * 14))
+    out = load_jobs.import_all_feeds(spark, root, header_dir=root).collect()
+    assert len(out) == 70
+    assert Counter(r["status"] for r in out) == Counter({"missing": 69, "ok": 1})
+    ok = [r for r in out if r["status"] == "ok"][0]
+    assert (ok["feed"], ok["cycle"], ok["rows_loaded"]) == ("candidate", "2020", 1)
