@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import near_duplicates, quality
+from civicstar.llm import mixing, near_duplicates, quality
 from civicstar.tables import read_table
 
 
@@ -22,3 +22,10 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = found.groupBy("group").agg(F.min("doc_id").alias("class_id"),
                                         F.count("*").alias("class_size"))
     return found.join(groups, "group").select("doc_id", "class_id", "class_size", "links")
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by target weight takes."""
+    mixed = mixing.mix_documents(read_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "source")
