@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import mixing, near_duplicates, quality
+from civicstar.llm import captures, mixing, near_duplicates, quality
+from civicstar.session import new_work_dir
 from civicstar.tables import read_table
 
 
@@ -29,3 +30,16 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix_documents(read_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def page_capture_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and index the captures in URL order.
+
+    Pages have no capture time; the second after 1970 that their page_id counts stands for it.
+    """
+    pages = read_table(spark, base_dir, "pages")
+    captured = F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(10**9)))
+    archives = captures.write_archives(pages, captured, new_work_dir(spark, "archives"))
+    return captures.index_captures(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key",
+        "captured", "archive", "record_offset")
