@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm import captures, mixing, near_duplicates, quality
+from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
 
@@ -43,3 +47,14 @@ def page_capture_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return captures.index_captures(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key",
         "captured", "archive", "record_offset")
+
+
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A rank file from the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token shards in training order and list the sequences."""
+    docs = read_table(spark, base_dir, "documents")
+    return shards.write_shards(docs, vocabulary(), new_work_dir(spark, "shards"))
