@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import captures, mixing, near_duplicates, quality
+from civicstar.llm import captures, mixing, near_duplicates, pseudonyms, quality
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -58,3 +58,9 @@ def token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as token shards in training order and list the sequences."""
     docs = read_table(spark, base_dir, "documents")
     return shards.write_shards(docs, vocabulary(), new_work_dir(spark, "shards"))
+
+
+def private_documents(spark: SparkSession, base_dir: str,
+                      key: bytes = b"example key: pass your own") -> DataFrame:
+    """All documents with the personal data in their texts replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key)
