@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import captures, mixing, near_duplicates, pseudonyms, quality
+from civicstar.llm import (captures, decontamination, mixing, near_duplicates, pseudonyms,
+                           quality)
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -64,3 +65,10 @@ def private_documents(spark: SparkSession, base_dir: str,
                       key: bytes = b"example key: pass your own") -> DataFrame:
     """All documents with the personal data in their texts replaced by pseudonyms."""
     return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, word for word or reworded."""
+    docs = read_table(spark, base_dir, "documents")
+    items = decontamination.prepare_items(read_table(spark, base_dir, "benchmark"), docs)
+    return decontamination.find_leaks(docs, items)
