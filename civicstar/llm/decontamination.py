@@ -17,17 +17,18 @@ from pyspark.sql import DataFrame
 from civicstar.llm.sums import corpus_sums
 from civicstar.llm.words import Texts, find_words, hash_spans, mix, text_blocks
 
-AXES = 48
-#: The strongest axes tell languages and styles apart, not passages.
-COMMON_AXES = 8
-PROBES = COMMON_AXES + AXES + 8
+#: The strongest axes tell languages and styles apart, not passages; the next ones are used.
+COMMON_AXES, AXES = 8, 44
+PROBES = COMMON_AXES + AXES
 BUCKETS = 1 << 14
 PASSAGE_WORDS = 32
+#: Windows begin and end at every fourth word of a text.
+STEP = 4
 #: Shorter items can't be told from common phrases and are never found.
 LEAST_WORDS = 5
 #: Least cosine between a window and an item, and least share of the item's rarity in its words.
-COSINE = 0.6
-RARITY_SHARE = 0.4
+COSINE = 0.65
+RARITY_SHARE = 0.6
 #: Share of an item's words that a text must have in order, with and without the item's answer.
 SHARE_WITH_ANSWER, SHARE_ALONE = 0.5, 0.7
 ANSWER_SHARE = 0.6
@@ -43,8 +44,25 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(50)).astype(np.int32)
 
 
+def in_rows(buckets: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words in rows of ``width``, filled up with BUCKETS, and its range of rows."""
+    counts = np.diff(first)
+    rows = np.concatenate(([0], np.cumsum(-(-counts // width))))
+    filled = np.full(rows[-1] * width, BUCKETS, np.int32)
+    filled[np.arange(len(buckets)) + np.repeat(rows[:-1] * width - first[:-1], counts)] = buckets
+    return filled.reshape(-1, width), rows
+
+
+def row_sums(space: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of the vectors of each row's buckets."""
+    total = space.take(rows[:, 0], axis=0)
+    for column in rows.T[1:]:
+        total += space.take(column, axis=0)
+    return total
+
+
 def latent_space(docs: DataFrame) -> np.ndarray:
-    """A vector for each word bucket, from all documents.
+    """A vector for each word bucket, from all documents, and zeros for no word.
 
     With A the passages' matrix and G random, one pass sums A'AG over the tasks; the eigenvectors
     of A'A follow from it and G alone.  Dividing by the singular values makes the axes equal.
@@ -58,23 +76,18 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     counts = corpus_sums(texts, count, BUCKETS, "int64")
     rarity = np.sqrt(max(counts.sum(), 1) / BUCKETS / (1 + counts)).astype(np.float32)
     probe = np.random.default_rng(11).standard_normal((BUCKETS, PROBES)).astype(np.float32)
-    weighted = probe * rarity[:, None]
+    weighted = np.vstack((probe * rarity[:, None], np.zeros((1, PROBES), np.float32)))
 
     def project(batches):
-        total = np.zeros((BUCKETS, PROBES))
+        total = np.zeros((PROBES, BUCKETS + 1))
         for block in text_blocks(batches, most=1 << 20):
             hashes, first = word_hashes(block)
             if not len(hashes):
                 continue
-            buckets = _bucket(hashes)
-            place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
-            starts = np.flatnonzero(place % PASSAGE_WORDS == 0)
-            sums = np.add.reduceat(weighted[buckets], starts)
-            back = np.repeat(sums, np.diff(np.append(starts, len(hashes))), axis=0)
-            order = np.argsort(buckets, kind="stable")
-            own, at = np.unique(buckets[order], return_index=True)
-            total[own] += np.add.reduceat(back[order], at)
-        return (total * rarity[:, None]).ravel()
+            passages, _ = in_rows(_bucket(hashes), first, PASSAGE_WORDS)
+            for axis, sums in zip(total, np.ascontiguousarray(row_sums(weighted, passages).T)):
+                axis += np.bincount(passages.ravel(), np.repeat(sums, PASSAGE_WORDS), BUCKETS + 1)
+        return (total[:, :-1].T * rarity[:, None]).ravel()
 
     image = corpus_sums(texts, project, BUCKETS * (PROBES), "float32")
     image = image.reshape(BUCKETS, -1).astype(float)
@@ -86,7 +99,9 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     used = slice(COMMON_AXES, COMMON_AXES + AXES)
     axes = left[:, used] / np.maximum(size[used], 1e-9)
     scale = np.sqrt(max(counts.sum() / PASSAGE_WORDS, 1))
-    return np.ascontiguousarray(axes * rarity[:, None] * scale, np.float32)
+    space = np.zeros((BUCKETS + 1, AXES), np.float32)
+    space[:-1, :axes.shape[1]] = axes * rarity[:, None] * scale
+    return space
 
 
 @dataclass
@@ -119,7 +134,7 @@ def prepare_items(benchmark: DataFrame, docs: DataFrame) -> Items:
              for h in [hashes[low:high]] if len(h) >= LEAST_WORDS]
     items.sort(key=lambda x: x[:2])
     words = [h for _, _, h in items]
-    space = latent_space(docs) if items else np.zeros((BUCKETS, AXES), np.float32)
+    space = latent_space(docs) if items else np.zeros((BUCKETS + 1, AXES), np.float32)
     weights = np.linalg.norm(space, axis=1)
     vectors = np.array([space[_bucket(h)].sum(axis=0) for h in words]).reshape(-1, AXES)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -137,25 +152,29 @@ def _own(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
 def candidates(hashes: np.ndarray, first: np.ndarray,
                items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Item, first word and last word of each window that may hold the item."""
-    sums = np.zeros((len(hashes) + 1, AXES))
-    np.cumsum(items.space[_bucket(hashes)], axis=0, dtype=float, out=sums[1:])
-    text_end = np.repeat(first[1:], np.diff(first))
-    text_start = np.repeat(first[:-1], np.diff(first))
+    rows, row_first = in_rows(_bucket(hashes), first, STEP)
+    sums = np.zeros((AXES, len(rows) + 1))
+    np.cumsum(row_sums(items.space, rows).T, axis=1, dtype=float, out=sums[:, 1:])
+    sums = np.ascontiguousarray(sums.T)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(row_first))
     sizes, out, low = items.sizes, [], 0
     while low < len(sizes):
         size = int(sizes[low])
         high = int(np.searchsorted(sizes, size * 5 // 4 + 1))
-        at = np.arange(0, len(hashes), max(1, size // 4))
-        end = np.minimum(at + size, text_end[at])
-        at = np.maximum(np.minimum(at, end - size), text_start[at])
+        wide = -(-size // STEP)
+        at = np.arange(0, len(rows), max(1, wide // 4))
+        own = text[at]
+        end = np.minimum(at + wide, row_first[own + 1])
+        at = np.maximum(end - wide, row_first[own])
         windows = (sums[end] - sums[at]).astype(np.float32)
         length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
         close = windows @ items.vectors[low:high].T >= COSINE * np.maximum(length, 1e-9)[:, None]
         window, item = np.nonzero(close)
         item += low
-        begin = np.maximum(at[window] - size // 2, text_start[at[window]])
+        own = own[window]
+        begin = first[own] + np.maximum((at[window] - row_first[own]) * STEP - size // 2, 0)
         reach = begin[:, None] + np.arange(2 * size + size // 4)
-        inside = reach < text_end[at[window]][:, None]
+        inside = reach < first[own + 1][:, None]
         words = hashes[np.minimum(reach, len(hashes) - 1)]
         hit = inside & items.found[_own(words, item[:, None])]
         share = (items.weights[_bucket(words)] * hit).sum(axis=1) / items.rarity[item]
