@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import (captures, decontamination, mixing, near_duplicates, pseudonyms,
-                           quality)
+from civicstar.llm import (captures, decontamination, language_model, mixing, near_duplicates,
+                           pseudonyms, quality)
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -72,3 +72,11 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     items = decontamination.prepare_items(read_table(spark, base_dir, "benchmark"), docs)
     return decontamination.find_leaks(docs, items)
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probabilities of every document, from models learnt on nine tenths of them."""
+    docs = read_table(spark, base_dir, "documents")
+    model = language_model.fit_language_model(
+        docs.where(~language_model.held_out(F.col("doc_id"))))
+    return language_model.score_texts(docs, model)

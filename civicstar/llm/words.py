@@ -78,9 +78,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             low = high
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """The words of each text; no word spans two texts."""
-    inside = (data != 32) & (data - np.uint8(9) > 4)
+def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None = None) -> Words:
+    """The words of each text, or the runs of bytes marked in ``inside``; none spans two texts."""
+    if inside is None:
+        inside = (data != 32) & (data - np.uint8(9) > 4)
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
