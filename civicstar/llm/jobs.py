@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm import (captures, decontamination, language_model, mixing, near_duplicates,
-                           pseudonyms, quality)
+                           pseudonyms, quality, toxicity)
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -80,3 +80,10 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_model.fit_language_model(
         docs.where(~language_model.held_out(F.col("doc_id"))))
     return language_model.score_texts(docs, model)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labels that aren't held out."""
+    docs = read_table(spark, base_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, base_dir, "labels"))
+    return toxicity.score_toxicity(docs, model)
