@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm import (captures, decontamination, language_model, mixing, near_duplicates,
-                           pseudonyms, quality, toxicity)
+                           pseudonyms, quality, repeated_lines, toxicity)
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -87,3 +87,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     model = toxicity.fit_toxicity_model(docs, read_table(spark, base_dir, "labels"))
     return toxicity.score_toxicity(docs, model)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the passages of lines that an earlier place already has."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, base_dir, "documents"))

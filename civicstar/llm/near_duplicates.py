@@ -242,3 +242,28 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     return (keyed.select("doc_id", "text_key").join(found, "text_key", "left")
             .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("group"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("links")))
+
+
+def keep_representatives(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all of its columns.
+
+    It is the one with the least doc_id, then the least text_key; of rows alike in both, any.
+    """
+    folder = new_work_dir(docs.sparkSession, "representatives")
+    find_near_duplicates(docs, similarity).write.parquet(f"{folder}/found")
+    found = docs.sparkSession.read.parquet(f"{folder}/found")
+    mine = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    (found.groupBy("group").agg(F.min(mine).alias("own"))
+     .join(found.groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"))
+           .select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+                   .alias("own"), "rows"), "own")
+     .select(F.struct("own.*", "rows").alias("__own")).write.parquet(f"{folder}/kept"))
+    kept = docs.sparkSession.read.parquet(f"{folder}/kept")
+    key = F.unhex(F.md5(F.coalesce(docs["text"], F.lit(""))))
+
+    def rows_of(part):
+        return docs.join(part, docs["doc_id"].eqNullSafe(part["__own.doc_id"])
+                         & (key == part["__own.text_key"]))
+
+    again = rows_of(kept.where("__own.rows > 1")).dropDuplicates(["__own"]).drop("__own")
+    return rows_of(kept.where("__own.rows = 1")).drop("__own").unionByName(again)
