@@ -50,8 +50,8 @@ def page_capture_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "captured", "archive", "record_offset")
 
 
-def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """A rank file from the folder that the environment variable TOKENIZER_DIR names."""
+def vocabulary(name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
+    """A rank file, by default for many languages, from the folder that the environment variable TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 

@@ -8,7 +8,6 @@ byte ``s % per_shard * stride``, so a reader streams shards and resumes at any s
 from __future__ import annotations
 
 import base64
-import re
 import uuid
 
 import numpy as np
@@ -25,34 +24,24 @@ from civicstar.session import new_work_dir
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
-_KNOWN_PIECES = 200_000
+#: A file of packed sequences is one row of what is broadcast.
+MOST_BROADCAST_FILES = 1_000_000
 
 
-class Tokenizer(dict):
-    """Token ids of pieces of text as little-endian uint16, remembered piece by piece.
-
-    No token spans the gap between a piece's last letter and the white space that begins the
-    next piece, so the pieces' ids joined are the ids of the whole text.
-    """
+class Tokenizer:
+    """Byte-pair token ids of texts as little-endian uint16, closed by an id of their own."""
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, vocabulary.splitlines())}
-        if len(ranks) >= 1 << 16:
+        if max(ranks.values()) + 1 >= 1 << 16:
             raise ValueError("token ids must fit 16 bits, with one left to end documents")
         self.encoding = tiktoken.Encoding("shards", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={})
-        self.end = np.uint16(max(ranks.values()) + 1).tobytes()
-        self.pieces = re.compile(r"\s*\S+|\s+").findall
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > _KNOWN_PIECES:
-            self.clear()
-        self[piece] = ids = np.array(self.encoding.encode_ordinary(piece), "<u2").tobytes()
-        return ids
+        self.end = np.array(max(ranks.values()) + 1, "<u2").tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text))) + self.end
+        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes() + self.end
 
 
 def pack_sequences(docs: DataFrame, vocabulary: bytes,
@@ -115,9 +104,13 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int = 1,
     packed = spark.read.parquet(f"{work}/packed").select(
         "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = packed.groupBy("file").count().select(
+    (packed.groupBy("file").count().select(
         "file", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    total = files.agg(F.sum("count")).first()[0] or 0
+     .write.parquet(f"{work}/files"))
+    files = spark.read.parquet(f"{work}/files")
+    total, parts = files.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    if parts <= MOST_BROADCAST_FILES:
+        files = F.broadcast(files)
     stride = 2 * tokens
 
     @F.pandas_udf("long")
