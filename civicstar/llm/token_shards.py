@@ -56,7 +56,6 @@ def pack_sequences(docs: DataFrame, vocabulary: bytes,
 
     def pack(batches):
         tokenizer = Tokenizer(vocabulary)
-        codec = pa.Codec("zstd", compression_level=3)
         buffer, ids, starts, rows = bytearray(), [], [], []
 
         def flush():
@@ -72,8 +71,7 @@ def pack_sequences(docs: DataFrame, vocabulary: bytes,
                 buffer += tokenizer.encode(text.as_py() or "")
                 at = 0
                 while len(buffer) - at >= stride:
-                    rows.append((list(ids), list(starts), tokens,
-                                 codec.compress(bytes(buffer[at:at + stride]), asbytes=True)))
+                    rows.append((ids, starts, tokens, bytes(buffer[at:at + stride])))
                     at += stride
                     ids, starts = ([doc_id], [0]) if len(buffer) > at else ([], [])
                     if len(rows) >= 1000:
@@ -82,7 +80,7 @@ def pack_sequences(docs: DataFrame, vocabulary: bytes,
                 del buffer[:at]
         if buffer:
             record = bytes(buffer) + tokenizer.end * (tokens - len(buffer) // 2)
-            rows.append((ids, starts, len(buffer) // 2, codec.compress(record, asbytes=True)))
+            rows.append((ids, starts, len(buffer) // 2, record))
         if rows:
             yield flush()
 
@@ -99,7 +97,7 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int = 1,
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "sequences")
-    pack_sequences(docs, vocabulary, tokens).write.option("compression", "none").parquet(
+    pack_sequences(docs, vocabulary, tokens).write.option("compression", "zstd").parquet(
         f"{work}/packed")
     packed = spark.read.parquet(f"{work}/packed").select(
         "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
@@ -113,14 +111,21 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int = 1,
         files = F.broadcast(files)
     stride = 2 * tokens
 
-    @F.pandas_udf("long")
-    def slot(number):
-        return number.__class__(permute_numbers(number.to_numpy(), total, key))
-
+    def place(batches):
+        codec = pa.Codec("zstd", compression_level=5)
+        for batch in batches:
+            slots = permute_numbers(batch["number"].to_numpy(), total, key)
+            small = [codec.compress(record.as_buffer(), asbytes=True) for record in batch["record"]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots), pa.array((slots // per_shard).astype(np.int32)),
+                 batch["doc_ids"], batch["starts"], batch["n_tokens"],
+                 pa.array(small, pa.binary())], [*columns, "record"])
+
+    columns = ["slot", "shard", "doc_ids", "starts", "n_tokens"]
+    schema = "slot long, shard int, doc_ids array<long>, starts array<int>, n_tokens int"
     placed = (packed.join(files.select("file", "offset"), "file")
-              .select(slot(F.col("offset") + F.col("row")).alias("slot"), "doc_ids", "starts",
-                      "n_tokens", "record")
-              .withColumn("shard", F.expr(f"cast(slot div {per_shard} as int)")))
+              .select((F.col("offset") + F.col("row")).alias("number"), "doc_ids", "starts",
+                      "n_tokens", "record").mapInArrow(place, f"{schema}, record binary"))
 
     def write(batches):
         files, root = shared_files(folder)
@@ -133,14 +138,13 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int = 1,
                     shard, draft = number, f"{root}/.{uuid.uuid4().hex}"
                     out = files.open_output_stream(draft)
                 out.write(codec.decompress(record.as_buffer(), stride))
-            yield batch.select(["slot", "shard", "doc_ids", "starts", "n_tokens"])
+            yield batch.select(columns)
         if out is not None:
             out.close()
             files.move(draft, f"{root}/{shard_name(shard)}")
 
     (placed.repartitionById(-(-total // per_shard) or 1, "shard").sortWithinPartitions("slot")
-     .mapInArrow(write, "slot long, shard int, doc_ids array<long>, starts array<int>, "
-                        "n_tokens int").write.parquet(f"{work}/index"))
+     .mapInArrow(write, schema).write.parquet(f"{work}/index"))
     return spark.read.parquet(f"{work}/index").select(
         "slot", F.format_string(f"{folder}/shard-%06d.bin", "shard").alias("shard"),
         (F.col("slot") % per_shard * stride).alias("byte_offset"), "n_tokens", "doc_ids", "starts")
