@@ -30,6 +30,8 @@ RARITY_BUCKETS = 1 << 18
 #: Shingles in a smaller share of the documents than this weigh alike.  Without it the edits of a
 #: text with very many near copies would outweigh all that the copies have in common.
 COMMON_SHARE = 0.2
+#: Up to so many pairs, their keys (of 16 bytes) go to all tasks and only needed texts are shuffled.
+MOST_BROADCAST_PAIRS = 2_000_000
 _SPREAD = np.random.default_rng(7).permutation(TABLES * BINS)[:BANDS * BAND_ROWS]
 
 
@@ -228,6 +230,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    if pairs.count() <= MOST_BROADCAST_PAIRS:
+        needed = F.broadcast(needed)
     texts = (keyed.select("text_key", "text").join(needed, "text_key", "left_semi")
              .groupBy("text_key").agg(F.first("text").alias("text")))
     compared = (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b"))
