@@ -24,9 +24,9 @@ def sha256(c: str | Column) -> Column:
     return F.sha2(_c(c).cast("string"), 256)
 
 
-def value_hash(c: str | Column) -> Column:
-    """A 64-bit hash, equal for equal values (maps are hashed as sorted entries)."""
-    return F.xxhash64(_c(c))
+def value_hash(c: str | Column, is_map: bool = False) -> Column:
+    """A 64-bit hash, equal for equal values; a map is hashed as its sorted entries."""
+    return F.xxhash64(F.array_sort(F.map_entries(_c(c))) if is_map else _c(c))
 
 
 def _le_hex(hex_text: Column, first_byte: int, n_bytes: int) -> Column:

@@ -36,7 +36,9 @@ def parse_amount(c: str | Column, precision: int = 10, scale: int = 2) -> Column
     from zero.  NULL, unparseable or too-large values become 0.
     """
     col = F.trim(_c(c))
-    wide = F.when(col.rlike(PLAIN_DECIMAL), col.try_cast("decimal(38,10)"))
+    # One digit past the scale decides the rounding; a cast of more digits would round twice.
+    cut = F.regexp_replace(col, rf"(\.[0-9]{{{scale + 1}}})[0-9]+", "$1")
+    wide = F.when(col.rlike(PLAIN_DECIMAL), cut.try_cast("decimal(38,10)"))
     rounded = F.round(wide, scale)
     limit = F.lit(10 ** (precision - scale))
     fitted = F.when(F.abs(rounded) < limit, rounded.cast(f"decimal({precision},{scale})"))

@@ -81,8 +81,8 @@ def summarize(df: DataFrame, numeric_columns: tuple[str, ...] = (),
                  F.col(f"s{i}.std").alias("std"), F.col(f"s{i}.q25").alias("q25"),
                  F.col(f"s{i}.q50").alias("q50"), F.col(f"s{i}.q75").alias("q75"),
                  F.col(f"s{i}.rows").alias("count"),
-                 (F.lit(100.0) * (F.col(f"s{i}.rows") - F.col(f"s{i}.filled"))
-                  / F.col(f"s{i}.rows")).alias("null_percentage"))
+                 F.try_divide(F.lit(100.0) * (F.col(f"s{i}.rows") - F.col(f"s{i}.filled")),
+                              F.col(f"s{i}.rows")).alias("null_percentage"))
         for i, f in enumerate(fields)])).alias("r")).select("r.*")
     return rows.withColumn("approx_unique", F.col("approx_unique").cast("bigint")) \
         .withColumn("count", F.col("count").cast("bigint"))
@@ -91,12 +91,18 @@ def summarize(df: DataFrame, numeric_columns: tuple[str, ...] = (),
 def sample_rows(df: DataFrame, size: int = 100, unit: str = "rows", seed: int = 42
                 ) -> DataFrame:
     """A reproducible random sample: exactly ``size`` rows (or all), or each row
-    kept with probability ``size`` percent.  A rows sample is a bounded top-k on a
-    seeded random key; a percent sample is a per-partition Bernoulli draw."""
+    kept with probability ``size`` percent.
+
+    Rows are drawn by a hash of the seed, their values and, among equal rows, a copy
+    number, so the sample doesn't depend on how the input is split."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    drawn = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+             .withColumn("__draw", F.xxhash64(F.lit(seed), "__copy", *columns)))
     if unit == "rows":
-        return df.orderBy(F.rand(seed)).limit(size)
+        return drawn.orderBy("__draw", *columns).limit(size).select(*columns)
     if unit == "percent":
-        return df.sample(withReplacement=False, fraction=size / 100.0, seed=seed)
+        return drawn.where(F.pmod("__draw", F.lit(10**9)) < size * 10**7).select(*columns)
     raise ValueError(f"unknown sample unit {unit!r}")
 
 

@@ -169,8 +169,13 @@ def pivot_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pivot_flip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crosstab transposed: cycles down, one column per observed state value,
-    the NULL state named by the NULL symbol and placed first."""
-    return V.pivot_wide(_state_cycle_sums(spark, tables_dir), [CYCLE], "state", "amount_sum",
+    the NULL state named by the NULL symbol and placed first.
+
+    Columns may differ in case only, so the result belongs to a session that tells
+    them apart; it can be written from there as it is."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return V.pivot_wide(_state_cycle_sums(exact, tables_dir), [CYCLE], "state", "amount_sum",
                         null_label=NULL_SYMBOL)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,23 +141,46 @@ def run_saved_report(spark: SparkSession, tables_dir: str,
     Definitions stream to the driver one partition at a time; each batch of
     reports runs as one distributed job whose result (with the batch's
     rejections) is written as Parquet under the shared checkpoint folder, and
-    the batches are read back together.
+    the batches are read back together.  A report without rows gives one row with the
+    status ``empty``.  If a batch fails, its reports run one by one, and those that
+    fail give a row with the reason.
     """
     from civicstar.session import join_path, new_work_dir
     saved = read_table(spark, tables_dir, "saved_report")
     root = new_work_dir(spark, "saved-reports")
     sources: dict[str, DataFrame] = {}
-    results: list[DataFrame] = []
+    results: list[tuple[int, str, DataFrame]] = []
     rejected: list[tuple] = []
-    batch_no = 0
+    written: list[str] = []
+    attempts = count()
+
+    def write(out: DataFrame) -> str:
+        path = join_path(root, f"batch-{next(attempts):06d}")
+        out.write.mode("errorifexists").parquet(path)
+        written.append(path)
+        return path
+
+    def run(reports: list[tuple[int, str, DataFrame]]) -> None:
+        try:
+            path = write(reduce(DataFrame.unionByName, [out for _, _, out in reports]))
+        except Exception as exc:
+            if len(reports) == 1:
+                reason = str(exc).strip().split("\n")[0][:200]
+                rejected.append((*reports[0][:2], f"failed: {reason}", None))
+            else:
+                for report in reports:
+                    run([report])
+            return
+        found = {r["report_id"] for r in
+                 spark.read.parquet(path).select("report_id").distinct().collect()}
+        rejected.extend((i, name, "empty", None) for i, name, _ in reports if i not in found)
 
     def flush() -> None:
-        nonlocal results, rejected, batch_no
-        out = spark.createDataFrame(rejected, RESULT_SCHEMA)
-        for part in results:
-            out = out.unionByName(part)
-        out.write.mode("errorifexists").parquet(join_path(root, f"batch-{batch_no:06d}"))
-        results, rejected, batch_no = [], [], batch_no + 1
+        if results:
+            run(results)
+        write(spark.createDataFrame(rejected, RESULT_SCHEMA))
+        results.clear()
+        rejected.clear()
 
     for r in saved.select("report_id", "report_name", "spec").toLocalIterator():
         try:
@@ -174,12 +199,12 @@ def run_saved_report(spark: SparkSession, tables_dir: str,
             rejected.append((r["report_id"], r["report_name"],
                              f"rejected: {type(exc).__name__}", None))
             continue
-        results.append(out.select(F.lit(r["report_id"]).cast("bigint").alias("report_id"),
+        results.append((r["report_id"], r["report_name"], out.select(F.lit(r["report_id"]).cast("bigint").alias("report_id"),
                                   F.lit(r["report_name"]).alias("report_name"),
                                   F.lit("ok").alias("status"),
                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in out.columns]),
-                                            {"ignoreNullFields": "false"}).alias("result")))
+                                            {"ignoreNullFields": "false"}).alias("result"))))
         if len(results) >= reports_per_job:
             flush()
     flush()
-    return spark.read.schema(RESULT_SCHEMA).parquet(join_path(root, "batch-*"))
+    return spark.read.schema(RESULT_SCHEMA).parquet(*written)

@@ -84,17 +84,15 @@ def local_path(path: str) -> str:
     return path
 
 
-def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                     max_partitions: int = 100_000) -> dict[str, str]:
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition sizing for a given input volume.
 
     Input splits and shuffle partitions both aim at ``target_partition_bytes``
     (256 MiB by default), so one task's data fits comfortably in executor
     memory; adaptive execution coalesces small shuffle partitions and splits
-    skewed ones.  For 100 TB this gives about 400,000 input splits and the
-    shuffle-partition cap, with AQE merging partitions down to the advisory size.
+    skewed ones.  For 100 TB this gives about 400,000 of each.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

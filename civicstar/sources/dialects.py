@@ -48,7 +48,7 @@ def fields_of(line: Column, delimiter: str) -> Column:
     quotes undone)."""
     d = re.escape(delimiter)
     raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line),
-                               F.lit(f'{d}("(?:[^"]|"")*"|[^{d}]*)'), 1)
+                               F.lit(f'{d}("(?:[^"]++|"")*+"|[^{d}]*)'), 1)
     return F.transform(raw, lambda f: F.when(f.startswith('"') & f.endswith('"') &
                                              (F.length(f) >= 2),
                                              F.regexp_replace(F.substring(f, F.lit(2),
@@ -147,7 +147,7 @@ def group_files_by_schema(lines: DataFrame, dialects: DataFrame, loose: bool = T
 
     Column names come from the header line (or positions), types from the
     values: a column is INTEGER, BIGINT, DOUBLE, DATE or VARCHAR, and mixing
-    numbers with text makes it VARCHAR.  ``loose`` merges INTEGER and BIGINT.
+    numbers or dates with anything else makes it VARCHAR.  ``loose`` merges INTEGER and BIGINT.
     Files with equal format and signature can be unioned.
     """
     d = bounded_broadcast(dialects.select("file_name", "delimiter", "has_header"),
@@ -167,7 +167,9 @@ def group_files_by_schema(lines: DataFrame, dialects: DataFrame, loose: bool = T
     types = (cells.where(~is_header)
              .select("file_name", "pos", F.element_at(ranks, _value_type(F.col("value")))
                      .alias("rank"))
-             .groupBy("file_name", "pos").agg(F.max("rank").alias("rank")))
+             .groupBy("file_name", "pos").agg(
+                 F.when((F.min("rank") < _TYPE_RANK["DATE"]) & (F.max("rank") == _TYPE_RANK["DATE"]),
+                        _TYPE_RANK["VARCHAR"]).otherwise(F.max("rank")).alias("rank")))
     unrank = F.create_map(*[x for k, v in _TYPE_RANK.items() for x in (F.lit(v), F.lit(k))])
     col_type = F.coalesce(F.element_at(unrank, F.col("rank")), F.lit("VARCHAR"))
     if loose:

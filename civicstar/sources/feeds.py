@@ -28,12 +28,12 @@ from civicstar.operators.lookups import bounded_broadcast
 from civicstar.tables import cycles
 
 # One field: quoted with doubled inner quotes, or unquoted not starting with a quote.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^|"][^|]*|)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^|"][^|]*|)'
 WELL_FORMED = rf"^{_FIELD}(?:\|{_FIELD})*$"
 # Fields of a well-formed line, in order (group 1 of each match), matched on the
 # line with a '|' put in front, so that every match consumes its delimiter and
 # an empty first field is not skipped as a zero-length match.
-_FIELDS = r'\|("(?:[^"]|"")*"|[^|]*)'
+_FIELDS = r'\|("(?:[^"]++|"")*+"|[^|]*)'
 # Largest per-split table broadcast to the lines when numbering them.
 MAX_SPLITS_BROADCAST = 1_000_000
 

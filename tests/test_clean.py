@@ -51,5 +51,5 @@ def test_captions_and_label_helpers(spark):
     assert out.columns == ["Month", "Date", "Dotted name"]
     assert tuple(out.first()) == ("03", "2024-03-01", "x")
     big = cluster_settings(100 * 2 ** 40)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert int(cluster_settings(1)["spark.sql.shuffle.partitions"]) == 200
