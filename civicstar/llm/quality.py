@@ -155,24 +155,32 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
 
 def _fit(rows: list, counts: dict[int, int], steps: int = 40) -> QualityModel:
     label = np.array([r["label"] for r in rows], float)
-    ids = [np.frombuffer(r["ids"], np.int32) for r in rows]
-    shares = [np.frombuffer(r["shares"], np.float32) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(x) for x in ids])
-    ids, shares = np.concatenate(ids), np.concatenate(shares)
+    parts = []
+    for at in range(0, len(rows), 500):
+        some = rows[at:at + 500]
+        ids = [np.frombuffer(r["ids"], np.int32) for r in some]
+        parts.append((np.repeat(np.arange(at, at + len(some), dtype=np.int32), [len(x) for x in ids]),
+                      np.concatenate(ids),
+                      np.concatenate([np.frombuffer(r["shares"], np.float32) for r in some])))
+
+    def totals(weights):
+        return sum(np.bincount(row, weights[ids] * shares, len(rows)) for row, ids, shares in parts)
+
     balance = np.where(label == 1, 0.5 / max(label.mean(), 1e-9), 0.5 / max(1 - label.mean(), 1e-9))
     held = np.arange(len(rows)) % 5 == 0
-    weights, mean, spread, offset = (np.zeros(2 * BUCKETS) for _ in range(3)), 0, 0, 0.0
-    weights, mean, spread = weights
+    offset, weights, mean, spread = 0.0, *(np.zeros(2 * BUCKETS) for _ in range(3))
     pull = np.where(held, 0, balance) / max((~held).sum(), 1)
     for step in range(1, steps + 1):
-        raw = np.bincount(row, weights[ids] * shares, len(rows)) + offset
+        raw = totals(weights) + offset
         error = (1 / (1 + np.exp(-raw)) - label) * pull
-        slope = np.bincount(ids, error[row] * shares, 2 * BUCKETS) + 1e-7 * weights
+        slope = 1e-7 * weights
+        for row, ids, shares in parts:
+            slope += np.bincount(ids, error[row] * shares, 2 * BUCKETS)
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope ** 2
         weights -= 2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         offset -= 2 * error.sum()
-    raw = np.bincount(row, weights[ids] * shares, len(rows))
+    raw = totals(weights)
     real = np.where(label == 1, counts[1], counts[0]) * balance
     use = held if len(set(label[held])) == 2 else np.ones(len(rows), bool)
     line = calibrate(raw[use], label[use], real[use])
