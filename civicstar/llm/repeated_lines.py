@@ -1,8 +1,9 @@
 """Delete passages of whole lines that an earlier document, or the same one, already has.
 
-A passage is the shortest run of lines from some line on that holds 50 words.  The least line
-hash of a passage is its fingerprint: two texts that share 50 words of whole lines are sure to
-share one.  Fingerprints found at one place only are left out early.  Around the others the
+A passage is the shortest run of lines from some line on that holds 50 words.  Where short lines
+follow a long one, the shortest run up to each of them is a passage too, so that passages cover
+all of what two texts share.  The least line hash of a passage is its fingerprint: two texts that
+share 50 words of whole lines are sure to share one.  Fingerprints found at one place only are left out early.  Around the others the
 passages that contain them are compared, and all but the first of equal ones are deleted.
 """
 
@@ -29,17 +30,30 @@ def find_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
              .where("words > 0"))
     document = Window.partitionBy("doc_id", "text_hash")
     before = document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    passage = document.orderBy("start").rangeBetween(Window.currentRow, words - 1)
+    opening = document.orderBy("start").rangeBetween(Window.currentRow, words - 1)
+    closing = document.orderBy("stop").rangeBetween(1 - words, Window.currentRow)
+
+    def passage(frame):
+        return F.struct(F.min("line").over(frame).alias("line"), F.max("line").over(frame).alias("last"),
+                        F.min(F.struct("hash", (-F.col("line")).alias("line"))).over(frame).alias("least"),
+                        F.collect_list("hash").over(frame).alias("hashes"),
+                        F.sum("words").over(frame).alias("held"))
+
+    def digest(of):
+        return F.struct(of["line"], of["last"], of["least"]["hash"].alias("fingerprint"),
+                        (-of["least"]["line"]).alias("at"), F.xxhash64(of["hashes"]).alias("content"),
+                        F.xxhash64(of["hashes"], F.lit(1)).alias("content_too"))
+
     return (lines.repartition("doc_id", "text_hash")
             .dropDuplicates(["doc_id", "text_hash", "line"])
             .withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
-            .withColumn("least", F.min(F.struct("hash", (-F.col("line")).alias("line"))).over(passage))
-            .withColumn("content", F.collect_list("hash").over(passage))
-            .withColumn("last", F.max("line").over(passage))
-            .withColumn("held", F.sum("words").over(passage)).where(F.col("held") >= words)
-            .select("doc_id", "text_hash", "line", "last", F.col("least.hash").alias("fingerprint"),
-                    (-F.col("least.line")).alias("at"), F.xxhash64("content").alias("content"),
-                    F.xxhash64("content", F.lit(1)).alias("content_too")))
+            .withColumn("stop", F.col("start") + F.col("words"))
+            .withColumns({"opening": passage(opening), "closing": passage(closing)})
+            .select("doc_id", "text_hash", F.explode(F.array(
+                F.when(F.col("opening.held") >= words, digest(F.col("opening"))),
+                F.when(F.col("closing.held") - F.col("words") >= words, digest(F.col("closing")))))
+                .alias("passage"))
+            .where("passage is not null").select("doc_id", "text_hash", "passage.*"))
 
 
 def repeated_passages(passages: DataFrame) -> DataFrame:

@@ -106,6 +106,16 @@ def test_repeated_passages_are_deleted_once(docs, texts):
     assert found[43]["text"] is None and found[47]["text"] == texts[47]
 
 
+def test_short_lines_around_a_repeated_long_one_go_too(spark):
+    shared = ["a few words", prose(1, 60), "then three words", "and more"]
+    other = ["own start", *shared, "own end"]
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "\n".join(other))],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert found[1]["text"] == "\n".join(shared) and found[1]["deleted_lines"] == 0
+    assert found[2]["text"] == "own start\nown end" and found[2]["deleted_lines"] == 4
+
+
 def test_shards_hold_every_document(spark, docs):
     vocabulary = jobs.vocabulary()
     tokenizer = Tokenizer(vocabulary)
