@@ -129,15 +129,17 @@ def relationships_report(df: DataFrame, model: str, parents_of: dict[str, str],
     """``relationships`` failures of several foreign keys in one pass.
 
     ``parents_of`` maps each key column to a parent name; ``parents`` holds
-    ``(parent, key)`` rows.  Keys are counted per distinct value first (map-side
-    combined), then anti-joined to the parents; failures count child rows.
+    ``(parent, key)`` rows.  Rows are first counted per combination of keys, so that
+    only combinations are copied for each key; then keys are counted and anti-joined
+    to the parents.  Failures count child rows.
     """
     cols = list(parents_of)
-    pairs = df.select(F.explode(F.array(*[
+    combined = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    pairs = combined.select("n", F.explode(F.array(*[
         F.struct(F.lit(c).alias("columns"), F.lit(parents_of[c]).alias("parent"),
-                 F.col(c).cast("bigint").alias("key")) for c in cols])).alias("p")).select("p.*")
+                 F.col(c).cast("bigint").alias("key")) for c in cols])).alias("p")).select("n", "p.*")
     counted = (pairs.where(F.col("key").isNotNull()).groupBy("columns", "parent", "key")
-               .agg(F.count(F.lit(1)).alias("n")))
+               .agg(F.sum("n").alias("n")))
     orphans = counted.join(parents.select("parent", F.col("key").cast("bigint").alias("key")),
                            ["parent", "key"], "left_anti")
     per = orphans.groupBy("columns").agg(F.sum("n").cast("bigint").alias("failures"))

@@ -261,7 +261,7 @@ def committee_receipts_by_month(spark: SparkSession, tables_dir: str) -> DataFra
     """
     from civicstar.plans.model_jobs import Star
     star = Star(spark, tables_dir)
-    fact = star.fact_individual_contribution
+    fact = star.individual_contribution_rows
     pre = fact.groupBy("committee_id", F.date_format("transaction_date", "yyyy-MM")
                        .alias("transaction_month")).agg(
         F.count(F.lit(1)).alias("__n"), F.sum("transaction_amount").alias("__amount"))
@@ -307,7 +307,7 @@ def donor_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from civicstar.operators.lookups import bounded_broadcast
     from civicstar.plans.model_jobs import Star
     star = Star(spark, tables_dir)
-    pre = star.fact_individual_contribution.groupBy(
+    pre = star.individual_contribution_rows.groupBy(
         "source_file_year", "state_id", "committee_id").agg(
         F.count(F.lit(1)).alias("__n"), F.sum("transaction_amount").alias("__amount"))
     cmte = bounded_broadcast(star.dim_committee.select(

@@ -214,16 +214,19 @@ FACT_CODE_LOOKUPS = (
 )
 
 
-def contribution_fact(raw: DataFrame, committees: DataFrame, codes: CodeDims,
+FACT_ORDER = ("__sub_id", "__cycle", "__file", "__line")
+
+
+def contribution_rows(raw: DataFrame, committees: DataFrame, codes: CodeDims,
                       candidates: DataFrame | None = None,
                       committee_rows: int | None = None,
                       candidate_rows: int | None = None) -> DataFrame:
-    """A contribution fact: one row per raw row, with surrogate id, versioned and
-    code keys, a parsed date and a decimal(10,2) amount.
+    """The rows of a contribution fact without ids: one per raw row, with versioned
+    and code keys, a parsed date and a decimal(10,2) amount.
 
-    ``candidates`` adds ``candidate_id`` (committee contributions only).  Ids
-    run 1..n in order of raw ``sub_id`` as text (NULL last), then cycle, file
-    and line.
+    ``candidates`` adds ``candidate_id`` (committee contributions only).  Views and
+    summaries read these rows, so that only the columns they use are scanned.  The
+    columns of ``FACT_ORDER`` give the numbering order.
     """
     f = lookup_versioned_key(raw, committees, "cmte_id", "source_file_year", "committee_id",
                              dim_rows=committee_rows)
@@ -235,7 +238,7 @@ def contribution_fact(raw: DataFrame, committees: DataFrame, codes: CodeDims,
     for list_name, code_col, key_col in FACT_CODE_LOOKUPS:
         f = codes.lookup(f, list_name, code_col, key_col)
         key_cols.append(key_col)
-    shaped = f.select(
+    return f.select(
         *[_text(src).alias(dst) for src, dst in FACT_TEXT], *key_cols,
         parse_date("transaction_dt").alias("transaction_date"),
         parse_amount("transaction_amt").alias("transaction_amount"),
@@ -243,22 +246,13 @@ def contribution_fact(raw: DataFrame, committees: DataFrame, codes: CodeDims,
         F.col("sub_id").alias("__sub_id"), F.col("source_file_year").alias("__cycle"),
         F.col("source_file_name").alias("__file"),
         F.col("source_file_row_number").alias("__line"))
-    order = ["__sub_id", "__cycle", "__file", "__line", "committee_id"]
-    if candidates is not None:
-        order.append("candidate_id")
-    keyed = surrogate_key(shaped, order, start=1)
-    return keyed.drop("__sub_id", "__cycle", "__file", "__line")
-
-
-def fact_committee_contribution(raw: DataFrame, committees: DataFrame, candidates: DataFrame,
-                                codes: CodeDims, committee_rows: int | None = None,
-                                candidate_rows: int | None = None) -> DataFrame:
-    return contribution_fact(raw, committees, codes, candidates, committee_rows, candidate_rows)
 
 
-def fact_individual_contribution(raw: DataFrame, committees: DataFrame, codes: CodeDims,
-                                 committee_rows: int | None = None) -> DataFrame:
-    return contribution_fact(raw, committees, codes, None, committee_rows)
+def contribution_fact(rows: DataFrame) -> DataFrame:
+    """``contribution_rows`` with ids 1..n in order of raw ``sub_id`` as text (NULL
+    last), then cycle, file and line."""
+    keys = [c for c in ("committee_id", "candidate_id") if c in rows.columns]
+    return surrogate_key(rows, [*FACT_ORDER, *keys], start=1).drop(*FACT_ORDER)
 
 
 # ---------------------------------------------------------------- wide views

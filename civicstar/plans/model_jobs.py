@@ -89,17 +89,27 @@ class Star:
         """Row counts reported while building a dimension (saves a count job)."""
         return self._counts.setdefault(name, {})
 
+    @property
+    def committee_contribution_rows(self) -> DataFrame:
+        """The committee-contribution fact without ids, for views and summaries."""
+        return M.contribution_rows(
+            self.raw("committee_contribution"), self.dim_committee, self.codes,
+            self.dim_candidate, self.committee_rows, self.candidate_rows)
+
+    @property
+    def individual_contribution_rows(self) -> DataFrame:
+        """The individual-contribution fact without ids, for summaries."""
+        return M.contribution_rows(
+            self.raw("individual_contribution"), self.dim_committee, self.codes,
+            committee_rows=self.committee_rows)
+
     @cached_property
     def fact_committee_contribution(self) -> DataFrame:
-        return M.fact_committee_contribution(
-            self.raw("committee_contribution"), self.dim_committee, self.dim_candidate,
-            self.codes, self.committee_rows, self.candidate_rows)
+        return M.contribution_fact(self.committee_contribution_rows)
 
     @cached_property
     def fact_individual_contribution(self) -> DataFrame:
-        return M.fact_individual_contribution(
-            self.raw("individual_contribution"), self.dim_committee, self.codes,
-            self.committee_rows)
+        return M.contribution_fact(self.individual_contribution_rows)
 
     def candidate_view(self) -> DataFrame:
         return M.candidate_view(self.dim_candidate, self.codes)
@@ -109,17 +119,17 @@ class Star:
                                 self.candidate_rows)
 
     def contribution_view(self) -> DataFrame:
-        return M.contribution_view(self.fact_committee_contribution, self.dim_committee,
+        return M.contribution_view(self.committee_contribution_rows, self.dim_committee,
                                    self.dim_candidate, self.codes, self.committee_rows,
                                    self.candidate_rows)
 
     def contribution_summary(self) -> DataFrame:
-        return M.contribution_summary(self.fact_committee_contribution, self.dim_committee,
+        return M.contribution_summary(self.committee_contribution_rows, self.dim_committee,
                                       self.dim_candidate, self.codes, self.committee_rows,
                                       self.candidate_rows)
 
     def individual_receipts_summary(self) -> DataFrame:
-        return M.individual_receipts_summary(self.fact_individual_contribution,
+        return M.individual_receipts_summary(self.individual_contribution_rows,
                                              self.dim_committee, self.codes,
                                              self.committee_rows)
 
@@ -162,6 +172,14 @@ class PublishedStar(Star):
     def fact_individual_contribution(self) -> DataFrame:
         return self._table("fact_individual_contribution")
 
+    @property
+    def committee_contribution_rows(self) -> DataFrame:
+        return self.fact_committee_contribution
+
+    @property
+    def individual_contribution_rows(self) -> DataFrame:
+        return self.fact_individual_contribution
+
 
 # ------------------------------------------------------------------ data tests
 
@@ -386,7 +404,7 @@ def contribution_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
     view = publish_view(star.contribution_view(), "contribution_view")
     _report([Check("contribution_view", "rowcount_match", "fact_committee_contribution",
-                   check_rowcount(view, star.fact_committee_contribution))], spark)
+                   check_rowcount(view, star.committee_contribution_rows))], spark)
     return view
 
 

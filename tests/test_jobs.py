@@ -110,3 +110,10 @@ def test_hot_keys_are_pre_aggregated(spark, sf001):
     # The fact is combined map-side by (cycle, committee, state) before any shuffle.
     assert re.search(r"HashAggregate\(keys=\[[^\]]*committee_id[^\]]*\], "
                      r"functions=\[partial_count", plan)
+
+
+def test_summaries_read_only_their_columns(spark, sf001):
+    star = model_jobs.Star(spark, sf001)
+    for summary in (star.individual_receipts_summary(), star.contribution_summary()):
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"\b(employer|memo_text|__sub_id|sub_id)#", plan)

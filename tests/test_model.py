@@ -46,7 +46,7 @@ def test_versioned_lookup_fixture(spark):
         {"cmte_id": "C1", "source_file_year": "2024", "sub_id": "3"},
         {"cmte_id": "C2", "source_file_year": None, "sub_id": "4"},
         {"cmte_id": None, "source_file_year": "2020", "sub_id": "5"}])
-    fact = M.fact_committee_contribution(fact_raw, cmte, cand, codes)
+    fact = M.contribution_fact(M.contribution_rows(fact_raw, cmte, codes, cand))
     got = {r["sub_id"]: r["committee_id"] for r in fact.collect()}
     assert got == {"1": 2, "2": 3, "3": 1, "4": 4, "5": 1}
 
@@ -60,7 +60,7 @@ def test_fact_defaults_and_ids(spark):
         {"sub_id": None, "state": "CA", "transaction_amt": "abc", "transaction_dt": "02292020",
          "cand_id": "H1", "source_file_year": "2020", "transaction_pgi": "P2024"},
         {"sub_id": "9", "state": "ca", "transaction_amt": "1.005", "source_file_year": "2020"}])
-    rows = sorted(M.fact_committee_contribution(fact_raw, cmte, cand, codes).collect(),
+    rows = sorted(M.contribution_fact(M.contribution_rows(fact_raw, cmte, codes, cand)).collect(),
                   key=lambda r: r["id"])
     assert [r["id"] for r in rows] == [1, 2]
     assert rows[0]["sub_id"] == "9" and rows[0]["state_id"] == 1
