@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicstar.session import join_path
 
@@ -99,7 +98,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a session view without storing it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def table_row_count(spark: SparkSession, table: str) -> int:
-    return spark.table(table).agg(F.count(F.lit(1))).first()[0]

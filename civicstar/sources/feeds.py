@@ -107,15 +107,6 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], line_col: str = "line"
     return staged.withColumns(values).drop("__tokens")
 
 
-def load_lines(lines: DataFrame, columns: Sequence[str], prefix: str,
-               ingest: Column | None = None, expected_cycles: Sequence[str] | None = None,
-               errors: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Numbered lines of one feed to (raw rows with lineage, per-cycle status)."""
-    parsed = parse_lines(lines, columns)
-    return (feed_rows(parsed, columns, prefix, ingest),
-            cycle_status(parsed, prefix, expected=expected_cycles, errors=errors))
-
-
 def cycle_from_name(file_name: Column, prefix: str) -> Column:
     """'20' + the two digits after the feed prefix in a file name (``indiv22_...``)."""
     return F.concat(F.lit("20"), F.regexp_extract(file_name, rf"^{prefix}(\d\d)", 1))
