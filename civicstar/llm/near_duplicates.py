@@ -5,21 +5,23 @@ corpus.  Improved consistent weighted sampling draws the same shingle from two t
 probability of their weighted Jaccard similarity.  Each text gets 128 draws in 25 bands of 5;
 texts that share a band are compared exactly, and links of 0.8 or more form the groups.
 
-Equal texts are collapsed first.  In a band, each text is compared with the two ends of the band
-in hash order, not with every other text, so a group of any size costs two pairs a member; the
-bands of a group have different members and therefore different ends.
+Equal texts are collapsed first.  Every two texts that share a band are compared, once: copies of
+one text may resemble it but not each other, so no comparison can stand for another.  A large band
+is cut into chunks, and each two chunks are a tile, which one task compares by matrix products.
+Tiles give counts and spanning links, not pairs, so rows don't grow with the square of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstar.llm.sums import corpus_sums
-from civicstar.llm.words import (Texts, find_words, hash_spans, mix, shingles, sums_by_text,
-                                 text_blocks)
+from civicstar.llm.words import Texts, find_words, hash_spans, mix, shingles, text_blocks
 from civicstar.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -30,8 +32,11 @@ RARITY_BUCKETS = 1 << 18
 #: Shingles in a smaller share of the documents than this weigh alike.  Without it the edits of a
 #: text with very many near copies would outweigh all that the copies have in common.
 COMMON_SHARE = 0.2
-#: Up to so many pairs, their keys (of 16 bytes) go to all tasks and only needed texts are shuffled.
-MOST_BROADCAST_PAIRS = 2_000_000
+#: Up to so many texts to compare, their keys (of 16 bytes) go to all tasks and only those texts are
+#: shuffled.
+MOST_BROADCAST_KEYS = 2_000_000
+#: Texts in a chunk of a band, and their weight, on average.
+CHUNK_TEXTS, CHUNK_WEIGHT = 512, 1 << 20
 _SPREAD = np.random.default_rng(7).permutation(TABLES * BINS)[:BANDS * BAND_ROWS]
 
 
@@ -137,34 +142,91 @@ def sign(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         signed, "text_key binary, weight double, bands array<long>")
 
 
-def similar_pairs(pairs: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
-    """The pairs whose texts ``left_text`` and ``right_text`` are similar enough, with the value."""
-    def compare(batches):
-        for batch in batches:
-            for left in text_blocks([batch], "left_text", 1 << 20):
-                (right,) = text_blocks([left.rows], "right_text", 1 << 62)
-                found = weighted_jaccard(left, right, rarity)
-                near = pa.array(found >= least)
-                yield pa.RecordBatch.from_arrays(
-                    [left.rows["a"].filter(near), left.rows["b"].filter(near),
-                     pa.array(found).filter(near)], ["a", "b", "similarity"])
-
-    return pairs.mapInArrow(compare, "a binary, b binary, similarity double")
-
-
-def weighted_jaccard(left: Texts, right: Texts, rarity: np.ndarray) -> np.ndarray:
-    """Sum of the lesser over sum of the greater shingle weights, for each pair of texts."""
-    n = len(left.bounds) - 1
-    keys, weights, owners = [], [], []
-    for side in (left, right):
-        runs, owner, counts = counted_shingles(side)
-        keys.append(mix(runs ^ mix(owner.astype(np.uint64) + np.uint64(1))))
-        weights.append(rarity[_bucket(runs)] * counts.astype(float))
-        owners.append(owner)
-    _, i, j = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    both = np.bincount(owners[0][i], np.minimum(weights[0][i], weights[1][j]), n)
-    total = sum(np.bincount(o, w, n) for o, w in zip(owners, weights))
-    return both / np.maximum(total - both, 1e-9)
+def shared_weights(texts: Texts, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each two texts have in common, the sum of the lesser shingle weights, and each total."""
+    n = len(texts.bounds) - 1
+    runs, owner, counts = counted_shingles(texts)
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    runs, owner = np.repeat(runs, counts), np.repeat(owner, counts)
+    weights = rarity[_bucket(runs)].astype(float)
+    total = np.bincount(owner, weights, n)
+    _, column, found = np.unique(mix(runs + turn.astype(np.uint64)), return_inverse=True,
+                                 return_counts=True)
+    use = np.flatnonzero(found[column] > 1)
+    use = use[np.argsort(column[use], kind="stable")]
+    column = (np.cumsum(found > 1) - 1)[column[use]]
+    both = np.zeros((n, n))
+    for at in range(0, int(column[-1]) + 1 if len(use) else 0, 4096):
+        low, high = np.searchsorted(column, (at, at + 4096))
+        part, place = use[low:high], column[low:high] - at
+        has, weighted = np.zeros((2, n, place[-1] + 1))
+        has[owner[part], place] = 1
+        weighted[owner[part], place] = weights[part]
+        both += weighted @ has.T
+    return both, total
+
+
+def link_tile(tile: pa.RecordBatch, rarity: np.ndarray, least: float) -> pa.RecordBatch:
+    """Texts of a tile with the number of similar ones and the first text of those they lead to.
+
+    A pair counts in the first band that it shares, and in a tile of two chunks if it has one text
+    of each.
+    """
+    (texts,) = text_blocks([tile], most=1 << 62)
+    both, total = shared_weights(texts, rarity)
+    near = both / np.maximum(total[:, None] + total - both, 1e-9) >= least
+    np.fill_diagonal(near, False)
+    if tile["low"][0] != tile["high"][0]:
+        chunk = tile["chunk"].to_numpy()
+        near &= chunk[:, None] != chunk
+    bands = tile["bands"].flatten().to_numpy().reshape(-1, BANDS)
+    for band in bands.T[:tile["place"][0].as_py()]:
+        near &= band[:, None] != band
+    first, before = np.arange(len(near)), None
+    while not np.array_equal(first, before):
+        before = first
+        first = np.minimum(first, np.where(near, first, len(first)).min(axis=1))
+    links = near.sum(axis=1)
+    linked = pa.array(np.flatnonzero(links))
+    keys = tile["text_key"]
+    return pa.RecordBatch.from_arrays(
+        [keys.take(linked), keys.take(pa.array(first)).take(linked), pa.array(links).take(linked)],
+        ["node", "root", "links"])
+
+
+def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows sorted by band, low and high into one batch for each tile."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.concat_batches([rest, batch]) if rest else batch
+        tile = np.stack([rows[c].to_numpy() for c in ("band", "low", "high")])
+        cuts = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1
+        low = 0
+        for high in cuts.tolist():
+            yield rows.slice(low, high - low)
+            low = high
+        rest = rows.slice(low)
+    if rest:
+        yield rest
+
+
+def crowded_bands(signed: DataFrame) -> DataFrame:
+    """Rows of text_key, band, its place and its number of chunks, for bands of several texts.
+
+    Of bands with the same texts only the first is kept.
+    """
+    banded = signed.select("text_key", "weight", F.posexplode("bands").alias("place", "band"))
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK_TEXTS, F.sum("weight") / CHUNK_WEIGHT))
+    bands = (banded.groupBy("band")
+             .agg(F.count("*").alias("texts"), F.first("place").alias("place"),
+                  chunks.cast("int").alias("chunks"),
+                  *(F.bit_xor(F.xxhash64("text_key", F.lit(i))).alias(f"members{i}")
+                    for i in range(2)))
+             .where("texts > 1").groupBy("texts", "members0", "members1")
+             .agg(F.min(F.struct("place", "band", "chunks")).alias("first")).select("first.*"))
+    return banded.select("text_key", "band").join(bands, "band")
 
 
 def connect(links: DataFrame, folder: str) -> DataFrame:
@@ -216,33 +278,37 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     sign(keyed, rarity).write.parquet(f"{folder}/signed")
     signed = (spark.read.parquet(f"{folder}/signed").groupBy("text_key")
               .agg(F.first("weight").alias("weight"), F.first("bands").alias("bands")))
-    banded = signed.select("text_key", "weight", F.explode("bands").alias("band"))
-    member = F.struct("text_key", "weight")
-    ends = (banded.groupBy("band").agg(F.min(member).alias("low"), F.max(member).alias("high"))
-            .where("low.text_key < high.text_key"))
-    pairs = (banded.join(ends, "band")
-             .select("text_key", "weight", F.explode(F.array("low", "high")).alias("end"))
-             .where("text_key != end.text_key and least(weight, end.weight) >= "
-                    f"{similarity - 1e-6} * greatest(weight, end.weight)")
-             .select(F.least("text_key", "end.text_key").alias("a"),
-                     F.greatest("text_key", "end.text_key").alias("b")).distinct())
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    if pairs.count() <= MOST_BROADCAST_PAIRS:
+    crowded_bands(signed).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    needed = members.select("text_key").distinct()
+    if needed.count() <= MOST_BROADCAST_KEYS:
         needed = F.broadcast(needed)
     texts = (keyed.select("text_key", "text").join(needed, "text_key", "left_semi")
-             .groupBy("text_key").agg(F.first("text").alias("text")))
-    compared = (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b"))
-    similar_pairs(compared, rarity, similarity).write.parquet(f"{folder}/similar")
-    links = spark.read.parquet(f"{folder}/similar")
-
-    roots = connect(links, folder)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    found = (degree.join(roots, "node", "left")
+             .groupBy("text_key").agg(F.first("text").alias("text"))
+             .join(signed.select("text_key", "bands").join(needed, "text_key", "left_semi"),
+                   "text_key"))
+    tiles = (members.withColumn("chunk", F.pmod(F.xxhash64("text_key"), "chunks").cast("int"))
+             .join(texts, "text_key")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .select("band", F.least("chunk", "other").alias("low"),
+                     F.greatest("chunk", "other").alias("high"), "chunk", "place", "text_key",
+                     "bands", "text")
+             .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high"))
+
+    def compare(batches):
+        for tile in whole_tiles(batches):
+            yield link_tile(tile, rarity, similarity)
+
+    (tiles.mapInArrow(compare, "node binary, root binary, links long")
+     .write.parquet(f"{folder}/similar"))
+    similar = spark.read.parquet(f"{folder}/similar")
+
+    roots = connect(similar.where("node != root").select(F.col("node").alias("a"),
+                                                         F.col("root").alias("b")), folder)
+    found = (similar.groupBy("node").agg(F.sum("links").alias("count")).join(roots, "node", "left")
              .select(F.col("node").alias("text_key"), F.coalesce("root", "node").alias("root"),
-                     F.col("count").alias("count")))
+                     "count"))
     return (keyed.select("doc_id", "text_key").join(found, "text_key", "left")
             .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("group"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("links")))

@@ -84,6 +84,37 @@ def test_near_duplicates_join_copies_and_nothing_else(docs, texts):
     assert kept.count() == len({r["group"] for r in rows})
 
 
+def test_copies_that_resemble_only_their_original_share_its_group(spark, monkeypatch):
+    """Made-up copies with two changed words each, in a table of mostly other texts.
+
+    Chunks are small, so that bands are cut as well.
+    """
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 300)
+    original, texts = prose(1, 100).split(), []
+    for i in range(1000):
+        copy, rng = list(original), random.Random(i)
+        for at in rng.sample(range(100), 2):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))
+    others = [f"a{i} b{i} c{i} d{i} e{i}" for i in range(4500)]
+    rows = near_duplicates.find_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")).collect()
+    runs = [{tuple(w[i:i + 5]) for i in range(96)} for w in map(str.split, texts)]
+    column = {run: i for i, run in enumerate(set().union(*runs))}
+    has = np.zeros((len(runs), len(column)), np.float32)
+    for row, own in zip(has, runs):
+        row[[column[run] for run in own]] = 1
+    both, size = has @ has.T, has.sum(axis=1)
+    links = (both >= 0.8 * (size[:, None] + size - both)).sum(axis=1) - 1
+    joined = set(np.flatnonzero(links).tolist())
+    assert len(joined) > 990
+    assert len({r["group"] for r in rows if r["doc_id"] in joined}) == 1
+    found = sum(r["links"] for r in rows)
+    assert not any(r["links"] for r in rows if r["doc_id"] not in joined)
+    assert 0.999 * links.sum() <= found <= links.sum()
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, prose(i, 5 + i % 30), None, None if i % 10 == 9 else "abc"[i % 3], None, "")
             for i in range(600)]
