@@ -30,12 +30,14 @@ STAND_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
              "*": "aeiou", "#": "h", "€": "e"}
 GAPS = ".-_*'`~ "
-#: A longer run of characters isn't one disguised word.
+#: A longer run of characters isn't one disguised word; letters spelled with spaces may be many words.
 LONGEST_WORD = 40
 SYMBOLS = 28
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27
+_STANDS = np.zeros(256, bool)
+_STANDS[[ord(c) for c in STAND_FOR if c.isascii()]] = True
 _FILTER_BITS = 22
 
 
@@ -70,8 +72,12 @@ def disguised(texts: Texts, words: Words, letter: np.ndarray) -> list[tuple[int,
     odd = np.zeros(n, bool)
     odd[:-1] |= other[:-1] & letter[1:]
     odd[1:] |= digit[1:] & letter[:-1]
-    odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
-    at = np.unique(np.searchsorted(words.start, np.flatnonzero(odd), "right") - 1)
+    odd[1:] |= (data[1:] > 96) & (data[1:] < 123) & (data[1:] == data[:-1])
+    stands = _STANDS[data]
+    # A word of digits and at most one sign is a number or a price.
+    worth = np.concatenate(([0], np.cumsum(2 * letter + (stands & ~digit))))
+    at = np.unique(np.searchsorted(words.start, np.flatnonzero(odd | stands), "right") - 1)
+    at = at[worth[words.end[at]] - worth[words.start[at]] > 1]
     size = words.end - words.start
     owner = words.text
     spans = [(at_, at_) for at_ in at[(size[at] > 2) & (size[at] <= LONGEST_WORD)].tolist()]
@@ -80,37 +86,51 @@ def disguised(texts: Texts, words: Words, letter: np.ndarray) -> list[tuple[int,
     for low, high in edges.reshape(-1, 2).tolist():
         for text in range(owner[low], owner[high - 1] + 1):
             a, b = max(low, words.first[text]), min(high, words.first[text + 1])
-            if 3 <= b - a <= LONGEST_WORD:
+            if b - a >= 3:
                 spans.append((int(a), int(b) - 1))
     return [(int(owner[a]), data[words.start[a]:words.end[b]].tobytes().decode("utf-8", "replace"))
             for a, b in spans]
 
 
 class Speller:
-    """Finds the likeliest plain spelling under a model of letter triples."""
+    """Finds the likeliest plain spelling under a model of letter triples.
+
+    A space between letters is a gap in a word or the end of one.
+    """
 
     def __init__(self, counts: np.ndarray):
         counts = counts.reshape((SYMBOLS,) * 3) + 0.1
         self.cost = (-np.log(counts / counts.sum(axis=2, keepdims=True))).tolist()
-        self.restore = lru_cache(50_000)(self._restore)
+        self._remembered = lru_cache(50_000)(self._restore)
+
+    def restore(self, written: str) -> str:
+        return (self._remembered if len(written) <= 2 * LONGEST_WORD else self._restore)(written)
 
     def _restore(self, written: str) -> str:
-        paths = {(0, 0): (0.0, "")}
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         before = ""
         for char in written.lower().strip(".,;:?\"'()[]"):
             options = [(char, 0.0)] if char.isalpha() else [(c, 0.5) for c in STAND_FOR.get(char, "")]
             if char in GAPS or char == before or not options:
                 options.append(("", 0.2 if char in GAPS else 1.0 if options else 4.0))
-            best: dict[tuple[int, int], tuple[float, str]] = {}
+            if char == " ":
+                options.append((" ", 0.2))
+            best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, text) in paths.items():
                 for letter, price in options:
-                    c = ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter else b
+                    c = ord(letter) - 96 if "a" <= letter <= "z" else 27 * (letter != " ")
                     state = (b, c) if letter else (a, b)
                     total = cost + price + (self.cost[a][b][c] if letter else 0)
                     if state not in best or total < best[state][0]:
-                        best[state] = total, text + letter
+                        best[state] = total, (text, letter) if letter else text
             paths, before = best, char
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        _, text = min(((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items()),
+                      key=lambda path: path[0])
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 @dataclass

@@ -201,6 +201,29 @@ def test_disguised_insults_count(spark):
     assert found == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
+def test_disguised_words_are_found_among_others(spark):
+    # Insults and texts are made up for the test.
+    stock = ("you are a the and of to in is it that he was for on with as at be this have from or had "
+             "by but some what there we can out other were all your when up use word how said an each "
+             "she which do their time if will way about many then them would write like so these her").split()
+    rows = []
+    for i in range(900):
+        rng = random.Random(i)
+        words = rng.choices(stock, k=50) + ["grumblehead", "sourface", "zass", "stupnik"] * (i % 3 == 0)
+        rows.append((i, " ".join(rng.sample(words, len(words))), None, None, None, ""))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(900)], LABELS)
+    model = toxicity.fit_toxicity_model(docs, labels)
+    plain = " ".join(stock[:50])
+    new = [plain + " 455 $100 all 2024!", " ".join(plain.replace(" ", "")),
+           plain + " a g r u m b l e h e a d y o u s o u r f a c e",
+           " ".join((plain + " you sourface and grumblehead").replace(" ", "")),
+           plain + " za$$ stuupnik"]
+    table = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(table, model).collect()}
+    assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 1}
+
+
 def test_leaks_are_found_word_for_word_and_reworded(spark, docs):
     items = [prose(7000 + i, 20 + i, 5000) for i in range(20)]
     changed = [" ".join("other" if j % 9 == 5 else w for j, w in enumerate(t.split())) for t in items]
