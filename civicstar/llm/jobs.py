@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm import (captures, decontamination, language_model, mixing, near_duplicates,
-                           pseudonyms, quality, repeated_lines, toxicity)
+                           pseudonyms, quality, repeated_lines, resampling, secrets,
+                           toxicity)
 from civicstar.llm import token_shards as shards
 from civicstar.session import new_work_dir
 from civicstar.tables import read_table
@@ -92,3 +93,21 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the passages of lines that an earlier place already has."""
     return repeated_lines.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: counts of strong kinds, a digest of their places, and all places."""
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in secrets.STRONG]
+    strong = F.filter("spans", lambda s: s["kind"].isin(*secrets.STRONG))
+    return found.select("doc_id", *counts, F.sha2(secrets.spans_text(strong), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's weight and score for likeness to the benchmark, and the rank of the drawn tenth."""
+    drawn = resampling.resample(read_table(spark, base_dir, "documents"),
+                                read_table(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
