@@ -90,3 +90,21 @@ def outrigger_join(df: DataFrame, chain: Sequence[tuple[DataFrame, Column | str]
     for dim, cond in chain:
         out = out.join(dim, cond, "left")
     return out
+
+
+# Rows with one key that a single task may hold in ``join_spread``.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_spread(df: DataFrame, side: DataFrame, key: str, how: str = "left",
+                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``side``, which has one row per key, where a few keys may hold most rows of ``df``.
+
+    Rows of a key with more than ``hot_rows`` rows stay where they are, and its row of ``side`` is
+    broadcast; there are at most ``rows / hot_rows`` such keys.  All other rows are shuffled.
+    """
+    hot = F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") > hot_rows).select(key))
+    return (df.join(hot, key, "left_anti").join(side, key, how)
+            .unionByName(df.join(hot, key, "left_semi")
+                         .join(F.broadcast(side.join(hot, key, "left_semi")), key, how)))

@@ -21,3 +21,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def tables():
+    """The folder of one scale of the test tables by its name."""
+    return lambda name: os.path.join(os.environ["TEST_DATA_DIR"], name)
