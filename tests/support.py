@@ -17,7 +17,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "civicstar" / "plans" / "sql"
 TABLES = ("code_list", "candidate", "committee", "candidate_committee", "committee_contribution",
-          "individual_contribution", "feed_line", "saved_report", "embeddings", "events")
+          "individual_contribution", "refiled_contribution", "feed_line", "landed_line", "saved_report",
+          "embeddings", "events")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
