@@ -8,16 +8,18 @@ stopped load leaves the previous complete version in place.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicstar.plans.warehouse import Warehouse
-from civicstar.sinks.tables import replace_partition
+from civicstar.sinks.tables import publish_partitions, replace_partition
 from civicstar.sources import feeds as S
 from civicstar.sources.archives import default_member, zip_member_lines
-from civicstar.tables import FEEDS, FEEDS_BY_TABLE, Feed, cycles
+from civicstar.tables import FEEDS, FEEDS_BY_TABLE, LINEAGE_FIELDS, Feed, cycles
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,85 @@ def _columns(spark: SparkSession, feed: Feed, header_path: str | None) -> list[s
     return S.read_header(spark, header_path) if header_path else list(feed.columns)
 
 
+def _store(lines: DataFrame, columns: Sequence[str], feed: Feed, ingest: Column, folder: str) -> None:
+    """Write all lines, parsed, by cycle and outcome, so that malformed ones are counted without another scan.
+
+    ``lines`` may have an ``error`` column, for a file that has no lines because it can't be read.
+    """
+    if "error" not in lines.columns:
+        lines = lines.withColumn("error", F.lit(None).cast("string"))
+    outcome = F.when(F.col("error").isNotNull(), "error").otherwise(F.col("__status"))
+    (S.parse_lines(lines, columns)
+     .select(*columns, ingest.alias("ingest_timestamp"), F.col("file_name").alias("source_file_name"),
+             F.col("line_no").cast("bigint").alias("source_file_row_number"), "error",
+             S.cycle_from_name(F.col("file_name"), feed.prefix).alias("source_file_year"),
+             outcome.alias("outcome"))
+     .write.partitionBy("source_file_year", "outcome").parquet(folder))
+
+
+def _store_apart(cycles: Sequence[str], store: Callable[[Sequence[str]], str]) -> tuple[list[str], dict[str, str]]:
+    """Store cycles together, and in ever smaller groups where that fails: folders, and the errors by cycle."""
+    try:
+        return [store(cycles)], {}
+    except Exception as error:  # Whatever one file raises, other cycles must still load.
+        if len(cycles) == 1:
+            return [], {cycles[0]: f"{type(error).__name__}: {str(error).strip().splitlines()[0]}"}
+    half = len(cycles) // 2
+    (some, bad), (others, worse) = (_store_apart(part, store) for part in (cycles[:half], cycles[half:]))
+    return some + others, bad | worse
+
+
+def _publish_load(spark: SparkSession, wh: Warehouse, feed: Feed, columns: Sequence[str], folders: Sequence[str],
+                  failed: dict[str, str], expected: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+    """Make the stored well-formed lines the raw table, and publish what became of each file and cycle."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + LINEAGE_FIELDS)
+    stored = [spark.read.schema(T.StructType(schema.fields + [
+        T.StructField("error", T.StringType()), T.StructField("outcome", T.StringType())])).parquet(folder)
+        .withColumn("folder", F.lit(folder)) for folder in folders]
+    empty = spark.createDataFrame([], T.StructType(schema.fields).add("error", "string").add("outcome", "string")
+                                  .add("folder", "string"))
+    lines = reduce(DataFrame.unionByName, stored, empty)
+    files = wh.publish(
+        lines.groupBy("folder", "source_file_year", "source_file_name").agg(
+            F.count_if(F.col("outcome") == "ok").alias("rows_loaded"),
+            F.count_if(F.col("outcome").isin("quote", "width")).alias("malformed_lines"),
+            F.count_if(F.col("outcome") == "empty").alias("empty_lines"), F.max("error").alias("error")),
+        "raw", f"{feed.table}_load_files", comment=f"Outcome of the last {feed.table} load by file")
+    good = files.where("rows_loaded > 0").select("folder", "source_file_year").distinct().collect()
+    table = publish_partitions(
+        spark, f"raw.{feed.table}", schema, wh.table_root("raw", feed.table), "source_file_year",
+        {r["source_file_year"]: f"{r['folder']}/source_file_year={r['source_file_year']}/outcome=ok" for r in good},
+        feed.title)
+    errors = files.where("error is not null").select(F.col("source_file_year").alias("cycle"), "error").union(
+        spark.createDataFrame(list(failed.items()), "cycle string, error string"))
+    read = lines.where("outcome != 'error'").withColumnRenamed("outcome", "__status")
+    status = S.cycle_status(read, feed.prefix, "source_file_name", expected, errors)
+    status = wh.publish(status, "raw", f"{feed.table}_load_status",
+                        comment=f"Per-cycle outcome of the last {feed.table} load")
+    for r in status.where(F.col("status") != "ok").collect():
+        log.warning("%s cycle %s: %s", feed.table, r["cycle"], r["error"])
+    return table, status
+
+
+def _load(spark: SparkSession, folder: str, feed: Feed | str, suffix: str, header_path: str | None,
+          warehouse: Warehouse | None, ingest: Column | None, expected: Sequence[str] | None,
+          read: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    feed = _feed(feed)
+    wh = warehouse or Warehouse.create(spark)
+    columns = _columns(spark, feed, header_path)
+    ingest = S.load_time() if ingest is None else ingest
+
+    def store(cycles: Sequence[str]) -> str:
+        target = wh.new_version("raw", feed.table)
+        years = ",".join(cycle[-2:] for cycle in cycles)
+        _store(read(f"{feed.prefix}{{{years}}}*.{suffix}"), columns, feed, ingest, target)
+        return target
+
+    found = S.landed_cycles(spark, folder, feed.prefix, suffix)
+    folders, failed = _store_apart(found, store) if found else ([], {})
+    return _publish_load(spark, wh, feed, columns, folders, failed, expected)
+
+
 def load_feed_files(spark: SparkSession, landing_dir: str, feed: Feed | str,
                     header_path: str | None = None, warehouse: Warehouse | None = None,
                     ingest: Column | None = None,
@@ -38,26 +119,13 @@ def load_feed_files(spark: SparkSession, landing_dir: str, feed: Feed | str,
                     ) -> tuple[DataFrame, DataFrame]:
     """Load ``<prefix>NN_*.txt`` files of one feed into ``raw.<table>``.
 
-    Returns the loaded table and the per-cycle status (rows loaded, malformed
-    lines skipped, error).  Malformed lines never stop the load; a cycle with
-    no file is reported, not fatal.
+    Returns the loaded table and the per-cycle status (rows loaded, malformed lines skipped, error);
+    ``raw.<table>_load_files`` has the same by file.  Malformed lines never stop the load.  All cycles load
+    in one pass; if that fails, smaller groups do, so that an unreadable file costs only its own cycle.  A
+    cycle with no file is reported too.
     """
-    feed = _feed(feed)
-    wh = warehouse or Warehouse.create(spark)
-    columns = _columns(spark, feed, header_path)
-    lines = S.numbered_lines(spark, landing_dir, path_glob=f"{feed.prefix}[0-9][0-9]*.txt")
-    parsed = S.parse_lines(lines, columns).cache()
-    rows = S.feed_rows(parsed, columns, feed.prefix, ingest)
-    status = S.cycle_status(parsed, feed.prefix, expected=expected_cycles)
-    table = wh.publish(rows, "raw", feed.table, comment=feed.title,
-                       partition_by=("source_file_year",),
-                       cluster_by=("source_file_name", "source_file_row_number"))
-    status = wh.publish(status, "raw", f"{feed.table}_load_status",
-                        comment=f"Per-cycle outcome of the last {feed.table} load")
-    parsed.unpersist()
-    for r in status.where(F.col("status") != "ok").collect():
-        log.warning("%s cycle %s: %s", feed.table, r["cycle"], r["error"])
-    return table, status
+    return _load(spark, landing_dir, feed, "txt", header_path, warehouse, ingest, expected_cycles,
+                 lambda glob: S.numbered_lines(spark, landing_dir, path_glob=glob))
 
 
 def load_zip_archives(spark: SparkSession, archive_dir: str, feed: Feed | str,
@@ -67,28 +135,11 @@ def load_zip_archives(spark: SparkSession, archive_dir: str, feed: Feed | str,
                       ) -> tuple[DataFrame, DataFrame]:
     """Load the named member of every ``<prefix>NN_*.zip`` archive into ``raw.<table>``.
 
-    An archive lacking its member (or unreadable) loads no rows and marks its
-    cycle as an error; the other archives still load.
+    An archive that lacks its member, or is damaged anywhere, loads no rows and marks its cycle as an
+    error; the other archives still load.
     """
-    feed = _feed(feed)
-    wh = warehouse or Warehouse.create(spark)
-    columns = _columns(spark, feed, header_path)
-    lines = zip_member_lines(spark, archive_dir, member_for,
-                             path_glob=f"{feed.prefix}[0-9][0-9]*.zip").cache()
-    archive_name = F.regexp_extract(F.col("archive"), r"([^/]+)$", 1)
-    errors = lines.where(F.col("error").isNotNull()).select(
-        S.cycle_from_name(archive_name, feed.prefix).alias("cycle"), "error")
-    good = lines.where(F.col("error").isNull())
-    parsed = S.parse_lines(good, columns)
-    rows = S.feed_rows(parsed, columns, feed.prefix, ingest)
-    status = S.cycle_status(parsed, feed.prefix, expected=expected_cycles, errors=errors)
-    table = wh.publish(rows, "raw", feed.table, comment=feed.title,
-                       partition_by=("source_file_year",),
-                       cluster_by=("source_file_name", "source_file_row_number"))
-    status = wh.publish(status, "raw", f"{feed.table}_load_status",
-                        comment=f"Per-cycle outcome of the last {feed.table} load")
-    lines.unpersist()
-    return table, status
+    return _load(spark, archive_dir, feed, "zip", header_path, warehouse, ingest, expected_cycles,
+                 lambda glob: zip_member_lines(spark, archive_dir, member_for, path_glob=glob))
 
 
 def reject_report(spark: SparkSession, landing_dir: str, feed: Feed | str,
@@ -123,8 +174,8 @@ def import_all_feeds(spark: SparkSession, landing_dir: str,
                      ) -> DataFrame:
     """Load every feed for every cycle; one status row per feed and cycle.
 
-    Each feed is one multi-file job; cycles without files are reported
-    'missing' and do not stop the others.
+    Cycles without files are reported 'missing', and cycles with unreadable files
+    as errors; neither stops the others.
     """
     wh = warehouse or Warehouse.create(spark)
     expected = cycles(first, last)

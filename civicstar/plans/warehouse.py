@@ -31,6 +31,10 @@ class Warehouse:
     def table_root(self, layer: str, table: str) -> str:
         return join_path(self.root, layer, table)
 
+    def new_version(self, layer: str, table: str) -> str:
+        """A new folder for the rows of a table."""
+        return join_path(self.table_root(layer, table), f"v-{uuid.uuid4().hex[:12]}")
+
     def publish(self, df: DataFrame, layer: str, table: str, *, comment: str | None = None,
                 column_comments: dict[str, str] | None = None,
                 partition_by: tuple[str, ...] = (),

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from civicstar.session import join_path
 
@@ -94,6 +95,24 @@ def replace_partition(df: DataFrame, table: str, root: str, partition: Mapping[s
     return location
 
 
+def publish_partitions(spark: SparkSession, table: str, schema: T.StructType, root: str, column: str,
+                       locations: Mapping[str, str], table_comment: str | None = None) -> DataFrame:
+    """Make ``table`` consist of stored folders, each the partition of one ``column`` value.
+
+    No row is copied.  Folders may hold more columns than ``schema``.
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY ({column}) "
+              f"LOCATION {_quote(join_path(root, f'v-{uuid.uuid4().hex[:12]}'))}"
+              + (f" COMMENT {_quote(table_comment)}" if table_comment else ""))
+    if locations:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"PARTITION ({column} = {_quote(value)}) LOCATION {_quote(folder)}"
+            for value, folder in sorted(locations.items())))
+    return spark.table(table)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a session view without storing it."""
     df.createOrReplaceTempView(name)

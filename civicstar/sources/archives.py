@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What reading an absent, damaged, encrypted or unknown kind of archive raises.
+UNREADABLE = (OSError, EOFError, RuntimeError, NotImplementedError, zipfile.BadZipFile, zlib.error)
 LINES_SCHEMA = ("archive string, file_name string, line_no long, line string, "
                 "error string")
 BATCH_LINES = 20_000
@@ -38,6 +41,8 @@ def default_member(archive_path: str) -> str:
 
 
 def _archive_lines(path: str, member_for: Callable[[str], str]) -> Iterator[pd.DataFrame]:
+    """The member's lines, or one row with an error.  The member is first unpacked once without keeping
+    anything, so that damage further down doesn't show only after earlier lines have been passed on."""
     member = member_for(path)
     try:
         with _open_binary(path) as raw, zipfile.ZipFile(raw) as archive:
@@ -46,6 +51,9 @@ def _archive_lines(path: str, member_for: Callable[[str], str]) -> Iterator[pd.D
                                     "line": [None],
                                     "error": [f"member {member} not found in archive"]})
                 return
+            with archive.open(member) as handle:
+                while handle.read(1 << 20):
+                    pass
             with archive.open(member) as handle:
                 text = io.TextIOWrapper(handle, encoding="utf-8", errors="replace", newline=None)
                 buf_no, buf_line, n = [], [], 0
@@ -60,7 +68,7 @@ def _archive_lines(path: str, member_for: Callable[[str], str]) -> Iterator[pd.D
                 if buf_no:
                     yield pd.DataFrame({"archive": path, "file_name": member,
                                         "line_no": buf_no, "line": buf_line, "error": None})
-    except (OSError, zipfile.BadZipFile) as exc:
+    except UNREADABLE as exc:
         yield pd.DataFrame({"archive": [path], "file_name": [member], "line_no": [None],
                             "line": [None], "error": [f"{type(exc).__name__}: {exc}"]})
 

@@ -112,6 +112,14 @@ def cycle_from_name(file_name: Column, prefix: str) -> Column:
     return F.concat(F.lit("20"), F.regexp_extract(file_name, rf"^{prefix}(\d\d)", 1))
 
 
+def landed_cycles(spark: SparkSession, folder: str, prefix: str, suffix: str) -> list[str]:
+    """Cycles that have a file ``<prefix>NN*.<suffix>`` in ``folder``; the files themselves aren't read."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}[0-9][0-9]*.{suffix}")
+             .load(folder).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name")))
+    return sorted(r["cycle"] for r in files.select(cycle_from_name(F.col("name"), prefix).alias("cycle"))
+                  .distinct().collect())
+
+
 def load_time() -> Column:
     """One load time for the whole run, as a TIMESTAMP_NTZ literal."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
