@@ -19,6 +19,7 @@ from civicstar.plans.warehouse import Warehouse
 from civicstar.sinks.tables import publish_partitions, replace_partition
 from civicstar.sources import feeds as S
 from civicstar.sources.archives import default_member, zip_member_lines
+from civicstar.sources.dialects import relative_lines, scan_extracts
 from civicstar.tables import FEEDS, FEEDS_BY_TABLE, LINEAGE_FIELDS, Feed, cycles
 
 log = logging.getLogger(__name__)
@@ -190,3 +191,19 @@ def import_all_feeds(spark: SparkSession, landing_dir: str,
     for o in outcomes[1:]:
         out = out.unionByName(o)
     return out
+
+
+EXTRACT_COLUMNS = ("committee_id", "state", "amount_usd", "receipt_date", "note")
+
+
+def load_extracts(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Receipts from extracts under ``root/folder``: decimal commas and day-first dates become typed values.
+
+    An amount or date in any other form is NULL; its row stays.
+    """
+    rows = scan_extracts(relative_lines(spark, root, [folder]), EXTRACT_COLUMNS)
+    amount, day = F.col("amount_usd"), F.col("receipt_date")
+    return rows.withColumns({
+        "amount_usd": F.when(amount.rlike(r"^-?[0-9]+(,[0-9]{1,2})?$"),
+                             F.replace(amount, F.lit(","), F.lit(".")).try_cast("decimal(12,2)")),
+        "receipt_date": F.when(day.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(day, "dd.MM.yyyy"))})

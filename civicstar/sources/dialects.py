@@ -123,6 +123,33 @@ def scan_headed_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("file_name", "line_no", *[F.col(f"__row.`{c}`").alias(c) for c in columns])
 
 
+def header_name(text: Column) -> Column:
+    """A column name from a caption: ``Amount (USD)`` gives ``amount_usd``."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), "^_|_$", "")
+
+
+def scan_extracts(lines: DataFrame, columns: Sequence[str], header_line: int = 4, delimiter: str = ";",
+                  null_text: str = "n/a") -> DataFrame:
+    """``file_name, line_no`` and the named columns, as text, of files with a preamble.
+
+    Each file's own header, at ``header_line``, says where a column is; captions are compared by
+    ``header_name``, and the first of equal ones counts.  A column that a file lacks, a missing last field,
+    an empty field and ``null_text`` are NULL.  Empty lines are left out.
+    """
+    names = F.transform(fields_of(F.col("line"), delimiter), header_name)
+    places = lines.where(F.col("line_no") == header_line).select(
+        "file_name", *[F.array_position(names, c).alias(f"__{c}") for c in columns])
+    places = bounded_broadcast(places, max_rows=MAX_FILES_BROADCAST)
+    data = lines.where((F.col("line_no") > header_line) & (F.col("line") != "")).join(places, "file_name")
+    fields = data.withColumn("__fields", fields_of(F.col("line"), delimiter))
+
+    def value(name: str) -> Column:
+        field = F.get("__fields", F.nullif(F.col(f"__{name}"), F.lit(0)) - 1)
+        return F.when(~field.isin("", null_text), field).alias(name)
+
+    return fields.select("file_name", "line_no", *map(value, columns))
+
+
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
