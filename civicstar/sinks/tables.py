@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from civicstar.session import join_path
 
@@ -21,6 +22,14 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Folder beside a partition's files; readers of the table pass over names that begin with "_".
+_BATCHES = "_batches"
+
+
+def _partition_spec(partition: Mapping[str, str]) -> str:
+    return ", ".join(f"{k} = {_quote(v)}" for k, v in partition.items())
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location)}")
@@ -76,25 +85,45 @@ def full_refresh(df: DataFrame, table: str, root: str, *,
 
 
 def replace_partition(df: DataFrame, table: str, root: str, partition: Mapping[str, str],
-                      version: str | None = None) -> str:
+                      version: str | None = None, batches: Sequence[str] = ()) -> str:
     """Swap one partition of a partitioned catalog table for the rows of ``df``.
 
     The new rows are written to a new folder and the partition is pointed at
     it; files of other partitions are not touched, and rerunning gives the same
-    table.  ``df`` must not contain the partition columns.
+    table.  ``df`` must not contain the partition columns.  ``batches`` names what
+    the rows include (see ``partition_batches``); the names are in place before the
+    partition is pointed at them, so rows and names always change together.
     """
     spark = df.sparkSession
     version = version or f"v-{uuid.uuid4().hex[:12]}"
     spec_path = "/".join(f"{k}={v}" for k, v in partition.items())
     location = join_path(root, "_partitions", spec_path, version)
     df.write.mode("errorifexists").parquet(location)
-    spec = ", ".join(f"{k} = {_quote(v)}" for k, v in partition.items())
+    if batches:
+        names = spark.createDataFrame([(name,) for name in batches], "batch string")
+        names.coalesce(1).write.parquet(join_path(location, _BATCHES))
+    spec = _partition_spec(partition)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
     spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {_quote(location)}")
     spark.sql(f"REFRESH TABLE {table}")
     return location
 
 
+def partition_batches(spark: SparkSession, table: str, partition: Mapping[str, str]) -> list[str]:
+    """The batches that ``replace_partition`` noted for the partition's present rows."""
+    if not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({_partition_spec(partition)})").count():
+        return []
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({_partition_spec(partition)})")
+    location = about.where("col_name = 'Location'").first()["data_type"]
+    try:
+        return sorted(row["batch"] for row in spark.read.schema("batch string")
+                      .parquet(join_path(location, _BATCHES)).collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def publish_partitions(spark: SparkSession, table: str, schema: T.StructType, root: str, column: str,
                        locations: Mapping[str, str], table_comment: str | None = None) -> DataFrame:
     """Make ``table`` consist of stored folders, each the partition of one ``column`` value.
