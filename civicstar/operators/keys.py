@@ -33,13 +33,15 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "id",
                   start: int = 1, num_ranges: int | None = None,
-                  stats: dict | None = None) -> DataFrame:
+                  stats: dict | None = None, store_by: str | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
     Rows that tie on the whole key get consecutive numbers in an unspecified
     order.  The work is spread over ``num_ranges`` range partitions (default:
     ``spark.sql.shuffle.partitions``); no step moves all rows through one task.
-    ``stats``, if given, receives the number of rows as ``stats["rows"]``.
+    ``stats``, if given, receives the number of rows as ``stats["rows"]``.  The
+    numbered rows are stored by the column ``store_by``, if given, so that a table
+    partitioned by it can be written from them without another shuffle.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,8 +54,12 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
     # evaluation could place rows differently.  The frozen rows are a Parquet
     # table in the shared checkpoint folder (columnar, so counting reads one column).
     path = new_work_dir(spark, "surrogate-key")
-    ranged.write.mode("errorifexists").parquet(path)
-    frozen = spark.read.schema(ranged.schema).parquet(path)
+    if store_by:
+        # A copy of the column names the folders, since an empty text would come back as NULL.
+        ranged.withColumn("__folder", F.col(store_by)).write.partitionBy("__folder").parquet(path)
+    else:
+        ranged.write.mode("errorifexists").parquet(path)
+    frozen = spark.read.schema(ranged.schema).parquet(path).select(*ranged.columns)
     counts = {r[_PART]: r["n"] for r in
               frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0

@@ -250,9 +250,13 @@ def contribution_rows(raw: DataFrame, committees: DataFrame, codes: CodeDims,
 
 def contribution_fact(rows: DataFrame) -> DataFrame:
     """``contribution_rows`` with ids 1..n in order of raw ``sub_id`` as text (NULL
-    last), then cycle, file and line."""
+    last), then cycle, file and line.
+
+    This takes the only shuffle of whole rows: they are stored by cycle, as the
+    published fact is.
+    """
     keys = [c for c in ("committee_id", "candidate_id") if c in rows.columns]
-    return surrogate_key(rows, [*FACT_ORDER, *keys], start=1).drop(*FACT_ORDER)
+    return surrogate_key(rows, [*FACT_ORDER, *keys], start=1, store_by="source_file_year").drop(*FACT_ORDER)
 
 
 # ---------------------------------------------------------------- wide views

@@ -48,3 +48,12 @@ def test_no_single_partition_window(spark):
     df = spark.range(100).withColumn("k", F.col("id") % 10)
     plan = surrogate_key(df, ["k", "id"])._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_rows_stored_by_a_column_need_no_second_shuffle(spark):
+    rows = [(f"k{i % 91:02d}", ("2020", "2024", "", None)[i % 4]) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, cycle string").repartition(5)
+    keyed = surrogate_key(df, ["k", "cycle"], num_ranges=6, store_by="cycle")
+    assert "Exchange hashpartitioning" not in (plan := keyed._jdf.queryExecution().executedPlan().toString())
+    assert "Exchange rangepartitioning" not in plan
+    assert sorted(map(str, keyed.collect())) == sorted(map(str, surrogate_key(df, ["k", "cycle"]).collect()))
