@@ -47,7 +47,11 @@ def agg_max(c: str | Column) -> Column:
 
 
 def agg_median(c: str | Column) -> Column:
-    """Exact median of numbers; the mean of the two middle values for even counts."""
+    """Exact median of numbers; the mean of the two middle values for even counts.
+
+    One task holds the distinct values of a group.  ``operators.medians`` has medians
+    of groups of any size, and of dates and text.
+    """
     return F.median(_c(c).cast("double"))
 
 
@@ -152,13 +156,6 @@ def histogram_from_counts(counts: DataFrame, keys: Sequence[str],
         .alias("histogram"))
 
 
-def median_from_counts(counts: DataFrame, keys: Sequence[str],
-                       value_name: str = "value") -> DataFrame:
-    """Exact median per group from value counts (frequency-weighted percentile)."""
-    return counts.groupBy(*keys).agg(
-        F.percentile(F.col(value_name).cast("double"), 0.5, F.col("__k")).alias("median"))
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Join on keys where NULL matches NULL (grouping-set keys are often NULL)."""
@@ -173,22 +170,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def median_and_mad(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
-    """Exact median and unscaled median absolute deviation per group.
-
-    Pass 1 counts each (group, value) and takes the weighted median; pass 2
-    joins each group's median back to its value counts and takes the weighted
-    median of |value - median|.  Groups without values are absent.
-    """
-    counts = value_counts(df, keys, value)
-    med = median_from_counts(counts, keys)
-    dev = null_safe_join(counts, med, keys).withColumn(
-        "__dev", F.abs(F.col("value").cast("double") - F.col("median")))
-    mad = dev.groupBy(*keys, "median").agg(
-        F.percentile(F.col("__dev"), 0.5, F.col("__k")).alias("mad"))
-    return mad.select(*keys, "median", "mad")
-
-
 def mode_from_counts(counts: DataFrame, keys: Sequence[str],
                      value_name: str = "value") -> DataFrame:
     """Most frequent value per group; ties go to the lowest value."""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicstar.operators.measures import null_safe_join, value_counts
 from civicstar.session import new_work_dir
@@ -21,11 +22,15 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str | Column) -> Da
 
     For an odd count both are the middle value.  NULL keys form groups; groups without values are absent.
     """
-    folder, keys = new_work_dir(df.sparkSession, "medians"), list(keys)
-    counts = value_counts(df, keys, value)
+    return middle_of_counts(value_counts(df, keys, value), keys)
+
+
+def middle_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``middle_values`` from the rows of ``value_counts``."""
+    folder, keys = new_work_dir(counts.sparkSession, "medians"), list(keys)
     (counts.repartitionByRange(*keys, "value").withColumn("__task", F.spark_partition_id())
      .write.parquet(folder))
-    stored = df.sparkSession.read.parquet(folder)
+    stored = counts.sparkSession.read.parquet(folder)
     before = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (stored.groupBy(*keys, "__task").agg(F.sum("__k").alias("__size"))
               .withColumns({"__before": F.coalesce(F.sum("__size").over(before), F.lit(0)),
@@ -42,6 +47,32 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str | Column) -> Da
     return found.groupBy(*keys, "values").agg(at("__low").alias("low"), at("__high").alias("high"))
 
 
+def medians_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``median`` of each group, for an even count between the two middle values.
+
+    Numbers give their mean as a double, dates the day halfway, and other types the lower value.
+    """
+    kind = counts.schema["value"].dataType
+    if isinstance(kind, T.NumericType):
+        median = (F.col("low").cast("double") + F.col("high").cast("double")) / 2
+    else:
+        median = middle_date() if isinstance(kind, T.DateType) else F.col("low")
+    return middle_of_counts(counts, keys).select(*keys, median.alias("median"))
+
+
+def median_and_mad(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact ``median`` and unscaled median absolute deviation ``mad`` of each group's numbers.
+
+    The deviations are counted like the values were, so equal ones stay one row.
+    """
+    median = medians_of_counts(counts, keys)
+    off = null_safe_join(counts, median, keys).withColumn(
+        "value", F.abs(F.col("value").cast("double") - F.col("median")))
+    deviations = off.groupBy(*keys, "value").agg(F.sum("__k").alias("__k"))
+    mad = medians_of_counts(deviations, keys).withColumnRenamed("median", "mad")
+    return null_safe_join(median, mad, keys)
+
+
 def middle_date(low: str = "low", high: str = "high") -> Column:
     """The day halfway between two dates; a half day is dropped."""
     return F.date_add(low, F.floor(F.date_diff(high, low) / 2).cast("int"))

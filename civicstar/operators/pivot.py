@@ -21,8 +21,11 @@ from pyspark.sql import types as T
 
 from civicstar.operators.clean import NULL_SYMBOL
 from civicstar.operators.lookups import bounded_broadcast
+from civicstar.operators.measures import null_safe_join, value_counts
+from civicstar.operators.medians import median_and_mad, medians_of_counts
+from civicstar.session import new_work_dir
 
-# Widest crosstab produced: one output column per column tuple and measure.
+# Most column tuples that are broadcast to the row tuples of a dense grid.
 MAX_PIVOT_COLUMNS = 10_000
 
 
@@ -169,35 +172,78 @@ def pivot_wide(long_df: DataFrame, rows: Sequence[str], column: str, value: str,
                sort: bool = True) -> DataFrame:
     """Crosstab of a long result: one output column per distinct ``column`` value.
 
-    Column values come from the data when not given; their number is checked
-    against ``MAX_PIVOT_COLUMNS``.  A NULL column member is named ``null_label``
-    and comes first, then the values in ascending order.
+    Column values come from the data when not given.  A NULL column member is
+    named ``null_label`` and comes first, then the values in ascending order.
     """
+    long_df = _stored(long_df)
     keyed = long_df.withColumn("__pivot_key", F.coalesce(F.col(column).cast("string"),
                                                          F.lit(null_label)))
     if values is None:
-        distinct = long_df.select(column).distinct()
-        n = distinct.count()
-        if n > MAX_PIVOT_COLUMNS:
-            raise ValueError(f"{n} column members exceed the crosstab limit {MAX_PIVOT_COLUMNS}")
-        found = [r[0] for r in distinct.collect()]
-        has_null = any(v is None for v in found)
-        values = ([null_label] if has_null else []) + sorted(str(v) for v in found
-                                                              if v is not None)
-    # Pivot on the position of each member, then name the columns: members that
-    # differ only in case stay separate columns.
-    values = list(values)
-    positions = long_df.sparkSession.createDataFrame(
-        [(v, i + 1) for i, v in enumerate(values)], "__pivot_key string, __pivot_pos int")
-    keyed = keyed.join(F.broadcast(positions), "__pivot_key", "left")
-    wide = (keyed.groupBy(*rows).pivot("__pivot_pos", list(range(1, len(values) + 1)))
-            .agg(F.first(value)))
+        found = [r[0] for r in long_df.select(column).distinct().collect()]
+        values = [null_label] * (None in found) + sorted(str(v) for v in found if v is not None)
+    wide = _spread(keyed, rows, ["__pivot_key"], [(v,) for v in values], [value])
     if sort:
         wide = wide.orderBy(*[F.col(r).asc_nulls_first() for r in rows])
-    wide = wide.select(*rows, *[F.col(f"`{i}`") for i in range(1, len(values) + 1)])
     return wide.toDF(*rows, *values)
 
 
+def _stored(long_df: DataFrame) -> DataFrame:
+    """A small aggregated result, written once and read by every later pass."""
+    folder = new_work_dir(long_df.sparkSession, "cells")
+    long_df.write.parquet(folder)
+    return long_df.sparkSession.read.schema(long_df.schema).parquet(folder)
+
+
+def _spread(cells: DataFrame, rows: Sequence[str], keys: Sequence[str], tuples: Sequence[tuple],
+            measures: Sequence[str]) -> DataFrame:
+    """One row per row tuple, with each column tuple's measures side by side in the given order.
+
+    Columns are pivoted by position, so that members which differ only in case stay apart.
+    """
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in cells.select(*keys).dtypes)
+    places = cells.sparkSession.createDataFrame(
+        [(*t, i) for i, t in enumerate(tuples)], f"{kinds}, __place int")
+    placed = null_safe_join(cells, bounded_broadcast(places, known_rows=len(tuples)), keys)
+    wide = placed.groupBy(*rows).pivot("__place", list(range(len(tuples)))).agg(
+        *[F.first(m).alias(f"m{j}") for j, m in enumerate(measures)])
+    names = [f"{i}_m{j}" if len(measures) > 1 else str(i) for i in range(len(tuples)) for j in range(len(measures))]
+    return wide.select(*rows, *[F.col(f"`{name}`") for name in names])
+
+
+def crosstab(df: DataFrame, rows: Sequence[Item | str], columns: Sequence[Item | str],
+             measures: Sequence[Column], total: str = "Total") -> DataFrame:
+    """A crosstab with several row items, column items and measures, and labelled totals.
+
+    The source is read once.  Rows carry their items and ``row_mask``, and come in order, each total after
+    its members.  A column is named by its members and its measure, joined with '_'.  A NULL member reads
+    as the NULL symbol; a rolled-up item reads ``total`` and ends the name; a real member that looks like
+    either is quoted.
+    """
+    rows, columns = _items(rows), _items(columns)
+    base = df.withColumns({i.name: i.expr for i in [*rows, *columns] if i.expr is not None})
+    rows, columns = ([Item(i.name, None, i.totals) for i in axis] for axis in (rows, columns))
+    cells = _stored(aggregate_sets(base, rows, columns, measures))
+    bits, names = [[f"__g_{i.name}" for i in axis] for axis in (rows, columns)], [i.name for i in columns]
+    shown = [c for c in cells.columns if not c.startswith("__g_") and c not in names + [i.name for i in rows]]
+    tuples = [tuple(r) for r in cells.select(*names, *bits[1]).distinct().orderBy(*totals_order(columns)).collect()]
+
+    def caption(members: tuple) -> str:
+        parts = []
+        for member, rolled_up in zip(members[:len(names)], members[len(names):]):
+            if rolled_up:
+                return "_".join([*parts, total])
+            text = NULL_SYMBOL if member is None else str(member)
+            parts.append(f'"{text}"' if member is not None and text in (total, NULL_SYMBOL) else text)
+        return "_".join(parts)
+
+    own = [i.name for i in rows]
+    wide = _spread(cells, [*own, *bits[0]], [*names, *bits[1]], tuples, shown)
+    wide = wide.withColumn("row_mask", mask(rows)).orderBy(*totals_order(rows))
+    values = wide.columns[len(own) + len(bits[0]):-1]
+    return wide.select(*own, "row_mask", *[F.col(f"`{v}`") for v in values]).toDF(
+        *own, "row_mask", *[f"{caption(t)}_{m}" for t in tuples for m in shown])
+
+
 def measures_on_rows(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
                      name: str = "measure", value: str = "value",
                      value_type: str = "double") -> DataFrame:
@@ -270,6 +316,20 @@ def expand_sets(df: DataFrame, rows: Sequence[Item | str], extra: Sequence[str],
     return exploded.select(*cols, mask_expr.cast("int").alias(mask_name), *extra)
 
 
+def level_counts(df: DataFrame, rows: Sequence[Item | str], value: Column,
+                 mask_name: str = "totals_mask") -> DataFrame:
+    """``value_counts`` at every subtotal level of the row axis.
+
+    Values are counted at the finest level, and the counts are copied for each
+    other level, so no base row is.
+    """
+    rows = _items(rows)
+    names = [i.name for i in rows]
+    finest = value_counts(df.select(*[i.column() for i in rows], value.alias("__value")), names, "__value")
+    levels = expand_sets(finest, [Item(i.name, None, i.totals) for i in rows], ["value", "__k"], mask_name)
+    return levels.groupBy(*names, mask_name, "value").agg(F.sum("__k").alias("__k"))
+
+
 @dataclass(frozen=True)
 class Cell:
     """A measure: output name, input column expression, aggregator name."""
@@ -285,7 +345,7 @@ def _single_pass(aggregator: str, x: Column) -> Column | None:
     table = {
         "count": lambda: A.agg_count(x), "distinct_count": lambda: A.agg_distinct_count(x),
         "sum": lambda: A.agg_sum(x), "avg": lambda: A.agg_avg(x), "min": lambda: A.agg_min(x),
-        "max": lambda: A.agg_max(x), "median": lambda: A.agg_median(x),
+        "max": lambda: A.agg_max(x),
         "mode": lambda: A.agg_mode(x), "stdev": lambda: A.agg_stdev(x),
         "variance": lambda: A.agg_variance(x), "skewness": lambda: A.agg_skewness(x),
         "kurtosis": lambda: A.agg_kurtosis(x), "geomean": lambda: A.agg_geomean(x),
@@ -297,8 +357,8 @@ def _single_pass(aggregator: str, x: Column) -> Column | None:
     return fn() if fn else None
 
 
-TWO_PASS = ("mad", "entropy", "histogram")
-AGGREGATORS = ("count", "distinct_count", "sum", "avg", "min", "max", "median", "mode",
+TWO_PASS = ("median", "mad", "entropy", "histogram")
+AGGREGATORS = ("count", "distinct_count", "sum", "avg", "min", "max", "mode",
                "stdev", "variance", "skewness", "kurtosis", "geomean", "list",
                "unique_values", "and", "or", "count_true", "count_false") + TWO_PASS
 
@@ -310,9 +370,9 @@ def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
 
     Base rows are copied once per grouping set (rolled-up items NULL, set id
     kept), so every measure of every subtotal is computed from its own base
-    rows.  One-pass aggregators run in a single aggregate; MAD, entropy and
-    histogram are computed from per-(group, value) counts and joined back on
-    NULL-safe keys.  Output: items, ``row_mask``, ``column_mask``, measures.
+    rows.  One-pass aggregators run in a single aggregate; median, MAD, entropy and
+    histogram are computed from per-(group, value) counts, which are taken at the
+    finest level and copied for the others, and joined back on NULL-safe keys.  Output: items, ``row_mask``, ``column_mask``, measures.
     """
     from civicstar.operators import measures as A
     rows, columns = list(rows), list(columns)
@@ -322,26 +382,33 @@ def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
                        *[c.expr.alias(f"__in{k}") for k, c in enumerate(cells)])
     sets = grouping_sets(rows, columns)
     names = [i.name for i in items]
-    exploded = base.withColumn("__set", F.explode(F.array(*[F.lit(j) for j in range(len(sets))])))
-    expanded = exploded.select(
-        *[F.when(F.col("__set").isin([j for j, s in enumerate(sets) if n in s]), F.col(n))
-          .alias(n) for n in names], "__set", *[f"__in{k}" for k in range(len(cells))])
+
+    def expand(frame: DataFrame, *extra: str) -> DataFrame:
+        copies = frame.withColumn("__set", F.explode(F.array(*[F.lit(j) for j in range(len(sets))])))
+        return copies.select(
+            *[F.when(F.col("__set").isin([j for j, s in enumerate(sets) if n in s]), F.col(n))
+              .alias(n) for n in names], "__set", *extra)
+
+    expanded = expand(base, *[f"__in{k}" for k in range(len(cells))])
     keys = names + ["__set"]
     single = [(k, c) for k, c in enumerate(cells) if c.aggregator not in TWO_PASS]
     out = expanded.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__rows"),
         *[_single_pass(c.aggregator, F.col(f"__in{k}")).alias(c.name) for k, c in single])
     for k, c in enumerate(cells):
-        if c.aggregator == "mad":
-            part = A.median_and_mad(expanded, keys, f"__in{k}").select(
-                *keys, F.col("mad").alias(c.name))
-        elif c.aggregator in ("entropy", "histogram"):
-            counts = A.value_counts(expanded, keys, f"__in{k}")
-            part = (A.entropy_from_counts(counts, keys).withColumnRenamed("entropy", c.name)
-                    if c.aggregator == "entropy" else
-                    A.histogram_from_counts(counts, keys).withColumnRenamed("histogram", c.name))
-        else:
+        if c.aggregator not in TWO_PASS:
             continue
+        counts = expand(value_counts(base, names, f"__in{k}"), "value", "__k").groupBy(*keys, "value").agg(
+            F.sum("__k").alias("__k"))
+        if c.aggregator == "median":
+            part = medians_of_counts(counts, keys)
+        elif c.aggregator == "mad":
+            part = median_and_mad(counts, keys)
+        elif c.aggregator == "entropy":
+            part = A.entropy_from_counts(counts, keys)
+        else:
+            part = A.histogram_from_counts(counts, keys)
+        part = part.select(*keys, F.col(c.aggregator).alias(c.name))
         out = A.null_safe_join(out, part, keys, "left")
         if c.aggregator == "entropy":
             out = out.withColumn(c.name, F.coalesce(F.col(c.name), F.lit(0.0)))

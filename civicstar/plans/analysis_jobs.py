@@ -13,6 +13,7 @@ from civicstar.operators import measures as A
 from civicstar.operators import pivot as V
 from civicstar.operators.clean import NULL_SYMBOL, display_text, grouped_number, parse_amount
 from civicstar.operators.filters import filter_in, filter_not_in
+from civicstar.operators.medians import median_and_mad
 from civicstar.tables import read_table
 
 CYCLE = "source_file_year"
@@ -88,7 +89,7 @@ def distribution_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity type: exact median and MAD of amounts, most frequent state."""
     r = receipts(spark, tables_dir)
     groups = r.select("entity_tp").distinct()
-    mm = A.median_and_mad(r, ["entity_tp"], "amount")
+    mm = median_and_mad(A.value_counts(r, ["entity_tp"], "amount"), ["entity_tp"])
     mode = A.mode_from_counts(A.value_counts(r, ["entity_tp"], "state"), ["entity_tp"])
     out = A.null_safe_join(groups, mm, ["entity_tp"], "left")
     out = A.null_safe_join(out, mode, ["entity_tp"], "left")
@@ -101,14 +102,9 @@ def measures_under_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     each computed from the base rows of its group, never from smaller groups."""
     r = receipts(spark, tables_dir)
     items = [V.Item(CYCLE, totals=True), V.Item("state", totals=True)]
-    expanded = V.expand_sets(r, items, ["amount"])
     keys = [CYCLE, "state", "totals_mask"]
-    mm = A.median_and_mad(expanded, keys, "amount")
-    # The state axis item itself is NULL on rolled-up rows, so entropy counts the
-    # original state, carried as its own column.
-    expanded_states = V.expand_sets(r.withColumn("__state_value", F.col("state")), items,
-                                    ["__state_value"])
-    ent = A.entropy_from_counts(A.value_counts(expanded_states, keys, "__state_value"), keys)
+    mm = median_and_mad(V.level_counts(r, items, F.col("amount")), keys)
+    ent = A.entropy_from_counts(V.level_counts(r, items, F.col("state")), keys)
     out = A.null_safe_join(mm, ent, keys, "left")
     return out.select(CYCLE, "state", "totals_mask", F.col("median").alias("amount_median"),
                       F.col("mad").alias("amount_mad"),
@@ -167,6 +163,19 @@ def pivot_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.pivot_wide(_state_cycle_sums(spark, tables_dir), ["state"], CYCLE, "amount_sum")
 
 
+def crosstab_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States down, cycles and entity types across: receipts and amounts, with a total for each cycle, a
+    grand total, and a last row over all states."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    wide = V.crosstab(receipts(exact, tables_dir), [V.Item("state", totals=True)],
+                      [V.Item(CYCLE, totals=True), V.Item("entity_tp", totals=True)],
+                      [A.agg_count().alias("receipts"), A.agg_sum("amount").cast("decimal(20,2)").alias("amount")])
+    is_total = F.col("row_mask") == 1
+    return wide.select(F.when(is_total, "Total").otherwise(F.col("state")).alias("state"), is_total.alias("is_total"),
+                       *[F.col(f"`{c}`") for c in wide.columns[2:]])
+
+
 def pivot_flip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crosstab transposed: cycles down, one column per observed state value,
     the NULL state named by the NULL symbol and placed first.

@@ -71,3 +71,10 @@ def test_text_and_accents(spark):
         stripped = "".join(c for c in unicodedata.normalize("NFD", n)
                            if not unicodedata.combining(c))
         assert row[2] == stripped
+
+
+def test_no_case_folds_like_unicode(spark):
+    from civicstar.functions.text import no_case
+    words = ["straße", "STRASSE", "Straẞe", "ΣΊΣΥΦΟΣ", "σίσυφος", "ﬁne", "FINE", "ŉ", "ᾳ", "plain", "", None]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", no_case("w").alias("k")).collect()
+    assert [r["k"] for r in rows] == [w if w is None else w.casefold() for w in words]

@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from civicstar.operators import measures as A
+from civicstar.operators.medians import median_and_mad
 
 VALUES = [1, 2, 2, 5, 11, None]
 
@@ -48,7 +49,7 @@ def test_entropy_histogram_median_mad(spark):
                         rel_tol=1e-6)
     assert A.histogram_from_counts(counts, ["g"]).first()["histogram"] == \
         {1: 1, 2: 2, 5: 1, 11: 1}
-    mm = A.median_and_mad(df, ["g"], "x").first()
+    mm = median_and_mad(A.value_counts(df, ["g"], "x"), ["g"]).first()
     assert mm["median"] == 2.0 and mm["mad"] == 1.0
 
 
@@ -57,7 +58,7 @@ def test_median_mad_brute_force(spark):
     rows = [(f"g{int(k)}", float(v)) for k, v in zip(rng.integers(0, 4, 400),
                                                      rng.integers(-50, 50, 400))]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: (r["median"], r["mad"]) for r in A.median_and_mad(df, ["g"], "x").collect()}
+    got = {r["g"]: (r["median"], r["mad"]) for r in median_and_mad(A.value_counts(df, ["g"], "x"), ["g"]).collect()}
     for g in {r[0] for r in rows}:
         xs = np.array([v for k, v in rows if k == g])
         med = float(np.median(xs))

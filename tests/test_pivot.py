@@ -94,3 +94,42 @@ def test_total_label_sort_and_picklist(spark):
     assert [tuple(r) for r in V.value_picklist(arr, "t").collect()] == [("a", 2), ("b", 1)]
     srt = V.sort_axis(_abv(spark), ["b", "a"], nulls="LAST").collect()
     assert [(r["a"], r["b"]) for r in srt] == [(1, "x"), (2, "x"), (1, None)]
+
+
+def test_median_of_dates_and_text_in_a_report(spark):
+    df = spark.createDataFrame([("a", "2024-03-01", "x"), ("a", "2024-03-04", "z"), ("b", "2024-05-01", None),
+                                (None, None, "y")], "g string, d string, t string")
+    cells = [V.Cell("day", F.to_date("d"), "median"), V.Cell("text", F.col("t"), "median")]
+    out = {(r["g"], r["row_mask"]): (r["day"] and r["day"].isoformat(), r["text"]) for r in
+           V.pivot_report(df, [V.Item("g", totals=True)], [], cells).collect()}
+    assert out == {("a", 0): ("2024-03-02", "x"), ("b", 0): ("2024-05-01", None), (None, 0): (None, "y"),
+                   (None, 1): ("2024-03-04", "y")}
+
+
+def test_crosstab_of_two_items_and_measures(spark):
+    from collections import defaultdict
+    rows = [("CA", "2020", "IND", 1), ("ca", "2020", None, 2), (None, "2022", "Total", 3), ("CA", "2022", "IND", 4),
+            ("CA", "2020", "IND", 5), ("CA", "2020", "\u2400", 6)]
+    df = spark.createDataFrame(rows, "s string, y string, e string, v long")
+    out = V.crosstab(df, [V.Item("s", totals=True)], [V.Item("y", totals=True), V.Item("e", totals=True)],
+                     [F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")])
+    names = ["2020_\u2400", "2020_IND", '2020_"\u2400"', "2020_Total", "2022_IND", '2022_"Total"', "2022_Total", "Total"]
+    assert out.columns == ["s", "row_mask"] + [f"{name}_{m}" for name in names for m in ("n", "v")]
+    cells = defaultdict(lambda: (None, None))
+    for state, year, kind, value in rows:
+        member = "\u2400" if kind is None else f'"{kind}"' if kind in ("Total", "\u2400") else kind
+        for row in ((state, 0), (None, 1)):
+            for name in (f"{year}_{member}", f"{year}_Total", "Total"):
+                n, v = cells[row, name]
+                cells[row, name] = (n or 0) + 1, (v or 0) + value
+    expected = [(*row, *[x for name in names for x in cells[row, name]])
+                for row in ((None, 0), ("CA", 0), ("ca", 0), (None, 1))]
+    assert [tuple(r) for r in out.collect()] == expected
+
+
+def test_crosstab_report_holds_every_receipt(spark, tables):
+    from civicstar.plans import analysis_jobs
+    rows = analysis_jobs.crosstab_report(spark, tables("sf0.001")).collect()
+    assert rows[-1]["state"] == "Total" and rows[-1]["is_total"]
+    total = spark.read.parquet(f"{tables('sf0.001')}/individual_contribution.parquet").count()
+    assert rows[-1]["Total_receipts"] == total == sum(r["Total_receipts"] for r in rows[:-1])
