@@ -59,8 +59,9 @@ class Pseudonyms:
 
     def spell(self, text: str, alphabets: tuple[str, ...], label: str) -> str:
         """Permute a text's characters, each within its alphabet, as one number."""
-        places = [(i, next((a for a in alphabets if c in a), None))
-                  for i, c in enumerate(text.lower())]
+        # Each character is lowered alone, as some become two; those are in no alphabet and stay.
+        places = [(i, next((a for a in alphabets if c.lower() in a), None))
+                  for i, c in enumerate(text)]
         places = [(i, a) for i, a in places if a]
         number, size = 0, 1
         for i, alphabet in places:
@@ -124,10 +125,11 @@ class Pseudonyms:
             return text
         if not 0 <= number < _DAYS:
             return text
+        # Days above 12 stay above 12, so that a date has one pseudonym in all formats and none can be misread.
         while True:
             number = encrypt_number(number, _DAYS, b"date" + self.key)
             new = date.fromordinal(number + _FIRST_DAY)
-            if year_first or day_first or new.day > 12:
+            if (new.day > 12) == (int(day) > 12):
                 break
         if year_first:
             return new.isoformat()
