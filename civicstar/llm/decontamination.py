@@ -26,9 +26,10 @@ PASSAGE_WORDS = 32
 STEP = 4
 #: Shorter items can't be told from common phrases and are never found.
 LEAST_WORDS = 5
-#: Least cosine between a window and an item, and least share of the item's rarity in its words.
-COSINE = 0.65
-RARITY_SHARE = 0.6
+#: Least cosine between a window and an item, and least share of the item's rarity in its words.  Both are
+#: far below what the subsequence check asks for, so that it decides.
+COSINE = 0.5
+RARITY_SHARE = 0.5
 #: Share of an item's words that a text must have in order, with and without the item's answer.
 SHARE_WITH_ANSWER, SHARE_ALONE = 0.5, 0.7
 ANSWER_SHARE = 0.6
@@ -111,7 +112,7 @@ class Items:
     ``found`` marks the hash bits of each item's words under its own salt.
     """
 
-    item_ids: list[int]
+    item_ids: list[int | None]
     words: list[np.ndarray]
     vectors: np.ndarray
     rarity: np.ndarray
@@ -125,14 +126,14 @@ class Items:
 
 
 def prepare_items(benchmark: DataFrame, docs: DataFrame) -> Items:
-    """Items with their latent vectors; repeated rows and null ids count like any other."""
+    """Items with their latent vectors; repeated rows and null ids, which stay null, count like any other."""
     table = benchmark.select("item_id", "text").toArrow()
-    items = [(len(h), item_id if item_id is not None else -1, h)
+    items = [(len(h), item_id, h)
              for block in text_blocks(table.to_batches())
              for hashes, first in [word_hashes(block)]
              for item_id, low, high in zip(block.rows["item_id"].to_pylist(), first, first[1:])
              for h in [hashes[low:high]] if len(h) >= LEAST_WORDS]
-    items.sort(key=lambda x: x[:2])
+    items.sort(key=lambda x: (x[0], x[1] is None, x[1] or 0))
     words = [h for _, _, h in items]
     space = latent_space(docs) if items else np.zeros((BUCKETS + 1, AXES), np.float32)
     weights = np.linalg.norm(space, axis=1)

@@ -1,0 +1,11 @@
+"""A language model over words of which none is frequent."""
+
+from civicstar.llm import language_model
+
+
+def test_words_that_all_occur_once(spark):
+    docs = spark.range(12_000).selectExpr(
+        "id as doc_id", "concat_ws(' ', transform(sequence(0, 99), i -> concat('w', id * 100 + i))) as text")
+    model = language_model.fit_language_model(docs)
+    row = language_model.score_texts(docs.where("doc_id = 5"), model).first()
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (101, 101, 1_212_000) and row["score"] < 0
