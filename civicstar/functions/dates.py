@@ -53,7 +53,7 @@ def month_num(c: str | Column) -> Column:
 def month_name(c: str | Column, short: bool = False) -> Column:
     """English month name; group and sort by ``month_num``."""
     names = MONTH_SHORT if short else MONTH_NAMES
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.month(_c(c)))
+    return F.get(F.array(*[F.lit(n) for n in names]), F.month(_c(c)) - 1)
 
 
 def week_num(c: str | Column) -> Column:
@@ -82,7 +82,7 @@ def iso_day_of_week(c: str | Column) -> Column:
 def day_name(c: str | Column, short: bool = False) -> Column:
     """English day name, ordered from Sunday by ``day_of_week``."""
     names = DAY_SHORT if short else DAY_NAMES
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.dayofweek(_c(c)))
+    return F.get(F.array(*[F.lit(n) for n in names]), F.dayofweek(_c(c)) - 1)
 
 
 def _as_ntz(c: Column) -> Column:

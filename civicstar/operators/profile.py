@@ -88,19 +88,21 @@ def summarize(df: DataFrame, numeric_columns: tuple[str, ...] = (),
         .withColumn("count", F.col("count").cast("bigint"))
 
 
-def sample_rows(df: DataFrame, size: int = 100, unit: str = "rows", seed: int = 42
-                ) -> DataFrame:
+def sample_rows(df: DataFrame, size: int = 100, unit: str = "rows", seed: int = 42,
+                row_key: Sequence[Column] = ()) -> DataFrame:
     """A reproducible random sample: exactly ``size`` rows (or all), or each row
     kept with probability ``size`` percent.
 
-    Rows are drawn by a hash of the seed, their values and, among equal rows, a copy
-    number, so the sample doesn't depend on how the input is split."""
+    Rows are drawn by a hash of the seed and ``row_key``, which must differ for every
+    row (such as file and row index); then no row is shuffled.  Without it, rows are
+    drawn by their values and, among equal rows, a copy number.  Either way the sample
+    doesn't depend on how the input is split."""
     columns = [F.col(f"`{c}`") for c in df.columns]
-    drawn = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    drawn = df.withColumn("__draw", F.xxhash64(F.lit(seed), *row_key)) if row_key else (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
              .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
              .withColumn("__draw", F.xxhash64(F.lit(seed), "__copy", *columns)))
     if unit == "rows":
-        return drawn.orderBy("__draw", *columns).limit(size).select(*columns)
+        return drawn.orderBy("__draw", *([] if row_key else columns)).limit(size).select(*columns)
     if unit == "percent":
         return drawn.where(F.pmod("__draw", F.lit(10**9)) < size * 10**7).select(*columns)
     raise ValueError(f"unknown sample unit {unit!r}")

@@ -20,6 +20,7 @@ from civicstar.sinks.tables import publish_partitions, replace_partition
 from civicstar.sources import feeds as S
 from civicstar.sources.archives import default_member, zip_member_lines
 from civicstar.sources.dialects import relative_lines, scan_extracts
+from civicstar.sources.files import load_seed
 from civicstar.tables import FEEDS, FEEDS_BY_TABLE, LINEAGE_FIELDS, Feed, cycles
 
 log = logging.getLogger(__name__)
@@ -207,3 +208,27 @@ def load_extracts(spark: SparkSession, root: str, folder: str) -> DataFrame:
         "amount_usd": F.when(amount.rlike(r"^-?[0-9]+(,[0-9]{1,2})?$"),
                              F.replace(amount, F.lit(","), F.lit(".")).try_cast("decimal(12,2)")),
         "receipt_date": F.when(day.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(day, "dd.MM.yyyy"))})
+
+
+def load_code_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Code lists from headed files ``<list>.csv``, in the form of the ``code_list`` table.
+
+    Every column is text with its spaces, and empty fields are NULL.
+    """
+    rows = load_seed(spark, folder, with_file="list_name")
+    text = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ("code", "name", "explanation")]
+    return rows.select(F.regexp_replace("list_name", r"\.csv$", "").alias("list_name"), *text)
+
+
+def check_code_lists(code_list: DataFrame) -> DataFrame:
+    """Failures of the tests declared for code lists: codes and names are present, and none occurs twice."""
+    columns = ("code", "name")
+    values = code_list.select("list_name", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    counts = values.groupBy("list_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    tests = F.array(
+        F.struct(F.lit("not_null").alias("test"), F.when(F.col("value").isNull(), F.col("n")).otherwise(0).alias("bad")),
+        F.struct(F.lit("unique").alias("test"),
+                 F.when(F.col("value").isNotNull() & (F.col("n") > 1), 1).otherwise(0).cast("long").alias("bad")))
+    return (counts.select("list_name", "column_name", F.inline(tests)).groupBy("list_name", "column_name", "test")
+            .agg(F.sum("bad").alias("failures")))

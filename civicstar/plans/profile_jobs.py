@@ -28,10 +28,11 @@ def summarize_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A 1000-row sample and a 1% sample of the receipts, identified by file and line."""
-    r = read_table(spark, tables_dir, INDIVIDUAL).select("source_file_name",
-                                                        "source_file_row_number")
-    rows = P.sample_rows(r, 1000, "rows", seed).select(F.lit("rows").alias("variant"), "*")
-    pct = P.sample_rows(r, 1, "percent", seed).select(F.lit("percent").alias("variant"), "*")
+    receipts = read_table(spark, tables_dir, INDIVIDUAL)
+    place, row = ["source_file_name", "source_file_row_number"], [F.col("_metadata.file_name"),
+                                                                  F.col("_metadata.row_index")]
+    rows = P.sample_rows(receipts, 1000, "rows", seed, row).select(F.lit("rows").alias("variant"), *place)
+    pct = P.sample_rows(receipts, 1, "percent", seed, row).select(F.lit("percent").alias("variant"), *place)
     return rows.unionByName(pct)
 
 

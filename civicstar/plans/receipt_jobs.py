@@ -176,3 +176,37 @@ def candidate_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("committees", "individual_receipts")],
         *[F.coalesce(c, F.lit(0)).cast("decimal(20,2)").alias(c)
           for c in ("individual_total", *[f"{side}_total" for side in sides])])
+
+
+#: The code list that each raw column is looked up in.
+CODED_COLUMNS = {
+    "candidate": (("cand_pty_affiliation", "party"), ("cand_office", "office"), ("cand_office_st", "state"),
+                  ("cand_st", "state"), ("cand_status", "candidate_status"), ("cand_ici", "incumbent_challenger_status")),
+    "committee": (("cmte_st", "state"), ("cmte_dsgn", "committee_designation"), ("cmte_tp", "committee_type"),
+                  ("cmte_pty_affiliation", "party"), ("cmte_filing_freq", "committee_filing_frequency"),
+                  ("org_tp", "entity_type"), ("org_tp", "interest_group_category")),
+} | dict.fromkeys(("committee_contribution", "individual_contribution"), (
+    ("state", "state"), ("amndt_ind", "amendment_code"), ("rpt_tp", "report_type"),
+    ("transaction_pgi", "primary_general_indicator"), ("transaction_tp", "transaction_type"),
+    ("entity_tp", "entity_type")))
+
+
+def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of the raw tables that their code lists lack, with the code that was probably meant.
+
+    The model maps them all to the first member of the list, so nothing else shows them.
+    """
+    found = []
+    for table, columns in CODED_COLUMNS.items():
+        codes = F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("list_name"),
+                                   F.col(column).alias("code")) for column, name in columns])
+        found.append(read_table(spark, tables_dir, table).select(F.lit(table).alias("table_name"), CYCLE, F.inline(codes)))
+    key = ["table_name", "column_name", "list_name", "code"]
+    counts = reduce(DataFrame.unionByName, found).where("code is not null").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(CYCLE).alias("first_cycle"), F.max(CYCLE).alias("last_cycle"))
+    lists = read_table(spark, tables_dir, "code_list").select("list_name", "code")
+    plain = F.upper(F.trim("code")).alias("plain")
+    meant = lists.groupBy("list_name", plain).agg(F.min("code").alias("likely_code"))
+    lacking = counts.join(bounded_broadcast(lists), ["list_name", "code"], "left_anti").withColumn("plain", plain)
+    return lacking.join(bounded_broadcast(meant), ["list_name", "plain"], "left").select(
+        *key, "row_count", "first_cycle", "last_cycle", "likely_code")

@@ -8,8 +8,9 @@ execution is ordinary distributed pivot work.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from functools import reduce
+import logging
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicstar.functions import dates as D
+from civicstar.functions import hashes as H
 from civicstar.functions import text as X
 from civicstar.operators import pivot as V
+from civicstar.operators.clean import parse_amount, parse_date
 from civicstar.operators.filters import Filter
 from civicstar.operators.lookups import bounded_broadcast
+from civicstar.session import join_path, new_work_dir
 from civicstar.tables import FEEDS, read_table
 
+log = logging.getLogger(__name__)
+
 SPEC_SCHEMA = (
     "struct<datasource:string,"
     "rows:array<struct<column:string,derivation:string,totals:boolean>>,"
@@ -39,7 +45,11 @@ DERIVATIONS = {
     "quarter": D.quarter_label, "month_num": D.month_num, "month_name": D.month_name,
     "week_num": D.week_num, "day_of_year": D.day_of_year, "day_of_month": D.day_of_month,
     "day_of_week": D.day_of_week, "iso_day_of_week": D.iso_day_of_week,
-    "day_name": D.day_name, "iso_time": D.iso_time,
+    "day_name": D.day_name, "iso_time": D.iso_time, "local_date": D.local_date,
+    "month_short": lambda c: D.month_name(c, short=True), "day_short": lambda c: D.day_name(c, short=True),
+    "epoch": D.epoch, "epoch_millis": lambda c: D.epoch(c, "ms"),
+    **{part: partial(D.time_part, part=part) for part in ("hour", "minute", "second")},
+    "md5": H.md5_hex, "sha1": H.sha1, "sha256": H.sha256,
 }
 
 
@@ -135,6 +145,48 @@ REPORTS_PER_JOB = 25
 
 def run_saved_report(spark: SparkSession, tables_dir: str,
                      reports_per_job: int = REPORTS_PER_JOB) -> DataFrame:
+    """Every stored report run on the raw table that it names (see ``run_reports``)."""
+    return run_reports(read_table(spark, tables_dir, "saved_report"),
+                       lambda name: read_table(spark, tables_dir, name), reports_per_job)
+
+
+# Receipts grouped by what can be derived from their columns, as stored definitions.
+DERIVED_REPORTS = {
+    "load_date": ("ingest_timestamp", "local_date"), "load_hour": ("ingest_timestamp", "hour"),
+    "load_epoch": ("ingest_timestamp", "epoch_millis"), "receipt_month": ("transaction_date", "month_short"),
+    "employer_hash": ("employer", "sha256"),
+}
+
+
+def derived_definitions(spark: SparkSession) -> DataFrame:
+    """``DERIVED_REPORTS`` in the form of the ``saved_report`` table."""
+    specs = [(i, name, json.dumps({
+        "datasource": "receipts", "rows": [{"column": column, "derivation": derivation}],
+        "cells": [{"column": "amount", "aggregator": "count"}, {"column": "amount", "aggregator": "sum"}]}))
+        for i, (name, (column, derivation)) in enumerate(DERIVED_REPORTS.items())]
+    return spark.createDataFrame(specs, "report_id bigint, report_name string, spec string")
+
+
+def run_derived_reports(spark: SparkSession, tables_dir: str, definitions: DataFrame | None = None) -> DataFrame:
+    """Receipts and amounts by dates, time parts and hashes derived from the receipts' columns.
+
+    Each definition has one derived row item.  One that fails gives no rows and is logged; the others run.
+    """
+    receipts = read_table(spark, tables_dir, "individual_contribution").withColumns({
+        "transaction_date": parse_date("transaction_dt"), "amount": parse_amount("transaction_amt")})
+    results = run_reports(definitions or derived_definitions(spark), {"receipts": receipts}.__getitem__)
+    for row in results.where("result is null").collect():
+        log.warning("report %s: %s", row["report_name"], row["status"])
+    names = F.json_object_keys("result")
+    fields = F.from_json("result", "map<string,string>")
+    return results.where("result is not null").select(
+        F.col("report_name").alias("report"), F.element_at(fields, F.element_at(names, 1)).alias("member"),
+        F.element_at(fields, "count_amount_0").cast("long").alias("row_count"),
+        F.element_at(fields, "sum_amount_1").cast("decimal(20,2)").alias("amount_sum"))
+
+
+def run_reports(saved: DataFrame, find_source: Callable[[str], DataFrame],
+                reports_per_job: int = REPORTS_PER_JOB) -> DataFrame:
     """Every stored report run on its datasource; one row per result row with the
     row as JSON, or one row with the rejection reason for an invalid report.
 
@@ -145,8 +197,7 @@ def run_saved_report(spark: SparkSession, tables_dir: str,
     status ``empty``.  If a batch fails, its reports run one by one, and those that
     fail give a row with the reason.
     """
-    from civicstar.session import join_path, new_work_dir
-    saved = read_table(spark, tables_dir, "saved_report")
+    spark = saved.sparkSession
     root = new_work_dir(spark, "saved-reports")
     sources: dict[str, DataFrame] = {}
     results: list[tuple[int, str, DataFrame]] = []
@@ -187,7 +238,7 @@ def run_saved_report(spark: SparkSession, tables_dir: str,
             definition = json.loads(r["spec"])
             name = definition.get("datasource")
             if name not in sources:
-                sources[name] = read_table(spark, tables_dir, name)
+                sources[name] = find_source(name)
             out = build_report(definition, sources[name])
         except json.JSONDecodeError as exc:
             rejected.append((r["report_id"], r["report_name"], f"invalid: {exc.msg}", None))

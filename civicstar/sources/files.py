@@ -79,9 +79,9 @@ def union_sources(sources: Mapping[str, DataFrame], tag: str | None = None) -> D
     return out
 
 
-def load_seed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def load_seed(spark: SparkSession, paths: str | Sequence[str], with_file: str | None = None) -> DataFrame:
     """A headed code-list CSV (``code, name[, explanation]``) with every column as
     text.  Quoted commas are kept, and a byte-order mark before the first header
     is dropped from its name."""
-    df = scan_csv(spark, paths, delimiter=",", header=True, multiline=True)
+    df = scan_csv(spark, paths, delimiter=",", header=True, multiline=True, with_file=with_file)
     return df.toDF(*[c.lstrip("\ufeff").strip() for c in df.columns])

@@ -10,7 +10,7 @@ from civicstar.plans import receipt_jobs
 from tests.support import compare, oracle_sql
 
 JOBS = ("amendment_chains", "net_receipts_mart", "receipt_midpoints", "committee_history", "audit_raw_loads",
-        "candidate_funding")
+        "candidate_funding", "unmatched_codes")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

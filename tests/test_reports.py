@@ -84,3 +84,13 @@ def test_run_saved_report_against_brute_force(spark):
             if value is not None:
                 expect[state] = expect.get(state, 0.0) + value
     assert {k: float(v) for k, v in sums.items()} == expect
+
+
+def test_a_failing_definition_leaves_the_other_derived_reports(spark, tables):
+    from civicstar.plans.report_jobs import derived_definitions, run_derived_reports
+    bad = spark.createDataFrame([(9, "bad", '{"datasource": "receipts", "rows": [{"column": "nowhere"}]}')],
+                                "report_id bigint, report_name string, spec string")
+    rows = run_derived_reports(spark, tables("odd"), derived_definitions(spark).unionByName(bad)).collect()
+    assert {r["report"] for r in rows} == {"load_date", "load_hour", "load_epoch", "receipt_month", "employer_hash"}
+    total = spark.read.parquet(f"{tables('odd')}/individual_contribution.parquet").count()
+    assert sum(r["row_count"] for r in rows) == 5 * total
