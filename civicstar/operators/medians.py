@@ -27,10 +27,19 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str | Column) -> Da
 
 def middle_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``middle_values`` from the rows of ``value_counts``."""
-    folder, keys = new_work_dir(counts.sparkSession, "medians"), list(keys)
+    return _middle(_sorted(counts, keys), keys)
+
+
+def _sorted(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts stored in order of group and value, with the task that holds each."""
+    folder = new_work_dir(counts.sparkSession, "medians")
     (counts.repartitionByRange(*keys, "value").withColumn("__task", F.spark_partition_id())
      .write.parquet(folder))
-    stored = counts.sparkSession.read.parquet(folder)
+    return counts.sparkSession.read.parquet(folder)
+
+
+def _middle(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    keys = list(keys)
     before = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (stored.groupBy(*keys, "__task").agg(F.sum("__k").alias("__size"))
               .withColumns({"__before": F.coalesce(F.sum("__size").over(before), F.lit(0)),
@@ -52,12 +61,16 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Numbers give their mean as a double, dates the day halfway, and other types the lower value.
     """
-    kind = counts.schema["value"].dataType
+    return _medians(_sorted(counts, keys), keys)
+
+
+def _medians(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    kind = stored.schema["value"].dataType
     if isinstance(kind, T.NumericType):
         median = (F.col("low").cast("double") + F.col("high").cast("double")) / 2
     else:
         median = middle_date() if isinstance(kind, T.DateType) else F.col("low")
-    return middle_of_counts(counts, keys).select(*keys, median.alias("median"))
+    return _middle(stored, keys).select(*keys, median.alias("median"))
 
 
 def median_and_mad(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,8 +78,9 @@ def median_and_mad(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The deviations are counted like the values were, so equal ones stay one row.
     """
-    median = medians_of_counts(counts, keys)
-    off = null_safe_join(counts, median, keys).withColumn(
+    stored = _sorted(counts, keys)
+    median = _medians(stored, keys)
+    off = null_safe_join(stored, median, keys).withColumn(
         "value", F.abs(F.col("value").cast("double") - F.col("median")))
     deviations = off.groupBy(*keys, "value").agg(F.sum("__k").alias("__k"))
     mad = medians_of_counts(deviations, keys).withColumnRenamed("median", "mad")
