@@ -5,7 +5,7 @@ c AS (SELECT s.file_name, d.rank, d.delim, length(s.s) - length(replace(s.s, d.d
       FROM s CROSS JOIN d),
 n AS (SELECT file_name, rank, delim, fields, count(*) AS n FROM c GROUP BY ALL),
 b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, rank ORDER BY n DESC, fields DESC) AS k FROM n) WHERE k = 1),
-ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY n DESC, rank) AS k2
+ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY fields DESC, rank) AS k2
                       FROM b WHERE fields > 1) WHERE k2 = 1),
 sh AS (SELECT file_name, count(*) FILTER (WHERE line <> '') AS lines,
               max(line) FILTER (WHERE line_no = 1) AS first, max(line) FILTER (WHERE line_no = 2) AS second,

@@ -60,8 +60,8 @@ def profile_dialects(lines: DataFrame) -> DataFrame:
     """Per file: delimiter, field count, header guess and non-empty line count.
 
     For each candidate delimiter the most common field count (ties: larger) is
-    found over non-empty lines; the delimiter whose count (> 1) is shared by
-    the most lines wins, ties in ``DELIMITERS`` order.  A header is guessed when
+    found over non-empty lines; the delimiter with the largest count (> 1) wins,
+    ties in ``DELIMITERS`` order.  A header is guessed when
     the first line has no digit and the second line (if any) has one.
     """
     non_empty = lines.where(F.col("line") != "")
@@ -75,7 +75,7 @@ def profile_dialects(lines: DataFrame) -> DataFrame:
         F.max_by("fields", F.struct("n", "fields")).alias("fields"),
         F.max_by("n", F.struct("n", "fields")).alias("n"))
     chosen = best_count.where(F.col("fields") > 1).groupBy("file_name").agg(
-        F.max_by(F.struct("delimiter", "fields"), F.struct("n", -F.col("rank"))).alias("d"))
+        F.max_by(F.struct("delimiter", "fields"), F.struct("fields", -F.col("rank"))).alias("d"))
     shape = lines.groupBy("file_name").agg(
         F.count_if(F.col("line") != "").alias("lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("__first"),
