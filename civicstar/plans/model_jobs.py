@@ -9,7 +9,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -280,6 +280,33 @@ def data_tests(star: Star, models: dict[str, DataFrame] | None = None) -> DataFr
     return out
 
 
+#: Code lists whose texts may be missing or shared.
+LOOSE_LISTS = ("committee_filing_frequency", "interest_group_category")
+#: Text columns of the dimensions that must be filled; in facts, all text columns and the amount must be.
+REQUIRED_TEXT = {"dim_candidate": ("cand_id", "cand_name", "source_file_year"),
+                 "dim_committee": ("cmte_id", "committee_name", "source_file_year")}
+
+
+def required_columns(star: Star) -> DataFrame:
+    """Missing texts, amounts and cycles per column of the model, and names that several codes of a list share.
+
+    Facts are tested without their ids, so nothing is numbered or stored for the tests.
+    """
+    codes = star.code_frame.where(~F.col("list_name").isin(*LOOSE_LISTS))
+    texts = ("code", "name", "updated_at")
+    empty = codes.groupBy("list_name").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in texts])
+    parts = [empty.select(F.concat(F.lit("dim_"), "list_name").alias("model"), F.lit("not_null").alias("test"),
+                          F.explode(F.create_map(*[x for c in texts for x in (F.lit(c), F.col(c))]))
+                          .alias("columns", "failures")),
+             Q.unique_report(codes, "dim_", "name", group="list_name")]
+    parts += [Q.not_null_report(getattr(star, model), model, columns) for model, columns in REQUIRED_TEXT.items()]
+    for fact in ("committee_contribution", "individual_contribution"):
+        rows = getattr(star, f"{fact}_rows")
+        columns = [name for name, kind in rows.dtypes if kind == "string" and name not in M.FACT_ORDER] + ["transaction_amount"]
+        parts.append(Q.not_null_report(rows, f"fact_{fact}", columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _report(checks: list[Check] | DataFrame, spark: SparkSession) -> DataFrame:
     """Run the checks once; the report (one row per check) is small and is kept
     as a local table, failures logged."""
@@ -432,6 +459,11 @@ def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(data_tests(star), spark)
 
 
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared tests on text, amount, cycle and label columns with their numbers of failures."""
+    return _report(required_columns(Star(spark, tables_dir)), spark).withColumnRenamed("columns", "column_name")
+
+
 def export_summary_parquet(spark: SparkSession, tables_dir: str,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Export the mart as Snappy Parquet and return the exported files read back.
