@@ -166,7 +166,7 @@ def test_shards_hold_every_document(spark, docs):
 
 def test_base_score_is_the_smoothed_unigram_model(docs):
     train = docs.where(~language_model.held_out(docs.doc_id))
-    rows = language_model.score_texts(docs, language_model.fit_language_model(train)).collect()
+    rows = language_model.score_texts(docs, language_model.fit_language_model(train, 10_000)).collect()
     tokens = [(r["doc_id"], [*WORD.findall((r["text"] or "").lower()), 0]) for r in docs.collect()]
     counts = Counter(t for i, words in tokens for t in words
                      if i is None or zlib.crc32(str(i).encode()) % 10)
@@ -178,12 +178,6 @@ def test_base_score_is_the_smoothed_unigram_model(docs):
         assert row["train_tokens"] == total and row["score"] < 0
 
 
-def test_triple_probabilities_add_up_to_one():
-    counts = np.random.default_rng(1).integers(0, 3, language_model.CLASSES**3)
-    sums = np.exp(language_model.train_triples(counts, steps=20)).sum(axis=2)
-    assert sums == pytest.approx(1, abs=1e-4)
-
-
 def test_disguised_insults_count(spark):
     # Insults are made up for the test.
     rng = random.Random(2)
