@@ -30,7 +30,7 @@ STAND_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
              "*": "aeiou", "#": "h", "€": "e"}
 GAPS = ".-_*'`~ "
-#: A longer run of characters isn't one disguised word; letters spelled with spaces may be many words.
+#: A longer run of characters may be many words, joined by signs instead of spaces.
 LONGEST_WORD = 40
 SYMBOLS = 28
 _SYMBOL = np.zeros(256, np.int64)
@@ -80,7 +80,7 @@ def disguised(texts: Texts, words: Words, letter: np.ndarray) -> list[tuple[int,
     at = at[worth[words.end[at]] - worth[words.start[at]] > 1]
     size = words.end - words.start
     owner = words.text
-    spans = [(at_, at_) for at_ in at[(size[at] > 2) & (size[at] <= LONGEST_WORD)].tolist()]
+    spans = [(at_, at_) for at_ in at[size[at] > 2].tolist()]
     single = (size == 1) & (data[words.start] > 32)
     edges = np.flatnonzero(np.diff(np.concatenate(([False], single, [False])).astype(np.int8)))
     for low, high in edges.reshape(-1, 2).tolist():
@@ -95,7 +95,8 @@ def disguised(texts: Texts, words: Words, letter: np.ndarray) -> list[tuple[int,
 class Speller:
     """Finds the likeliest plain spelling under a model of letter triples.
 
-    A space between letters is a gap in a word or the end of one.
+    A space between letters is a gap in a word or the end of one.  In a long run without spaces so is any
+    sign that stands for no letter.
     """
 
     def __init__(self, counts: np.ndarray):
@@ -108,12 +109,12 @@ class Speller:
 
     def _restore(self, written: str) -> str:
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-        before = ""
+        before, joined = "", len(written) > LONGEST_WORD and " " not in written
         for char in written.lower().strip(".,;:?\"'()[]"):
             options = [(char, 0.0)] if char.isalpha() else [(c, 0.5) for c in STAND_FOR.get(char, "")]
             if char in GAPS or char == before or not options:
                 options.append(("", 0.2 if char in GAPS else 1.0 if options else 4.0))
-            if char == " ":
+            if char == " " or joined and not char.isalnum() and char not in STAND_FOR:
                 options.append((" ", 0.2))
             best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, text) in paths.items():

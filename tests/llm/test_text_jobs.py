@@ -212,10 +212,12 @@ def test_disguised_words_are_found_among_others(spark):
     new = [plain + " 455 $100 all 2024!", " ".join(plain.replace(" ", "")),
            plain + " a g r u m b l e h e a d y o u s o u r f a c e",
            " ".join((plain + " you sourface and grumblehead").replace(" ", "")),
-           plain + " za$$ stuupnik"]
+           plain + " za$$ stuupnik",
+           plain + " " + ".".join("yousourfaceandgrumblehead"), ".".join(plain.replace(" ", "")),
+           plain + " you_are_a_grumbl3head_and_a_s0urface_and_all_that"]
     table = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
     found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(table, model).collect()}
-    assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 1}
+    assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 7: 1}
 
 
 def test_leaks_are_found_word_for_word_and_reworded(spark, docs):
