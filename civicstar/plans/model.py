@@ -23,14 +23,6 @@ from civicstar.operators.clean import parse_amount, parse_date, project_captions
 from civicstar.operators.keys import surrogate_key
 from civicstar.operators.lookups import (bounded_broadcast, lookup_key, lookup_versioned_key)
 
-# The code lists the model looks codes up in.
-CODE_LISTS = (
-    "amendment_code", "candidate_status", "committee_designation",
-    "committee_filing_frequency", "committee_type", "entity_type",
-    "incumbent_challenger_status", "interest_group_category", "office", "party",
-    "primary_general_indicator", "report_type", "state", "transaction_type",
-)
-
 # Largest labelled committee table that is broadcast to the fact.
 COMMITTEE_LABELS_MAX_ROWS = 1_000_000
 

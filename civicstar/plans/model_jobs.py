@@ -148,13 +148,10 @@ class PublishedStar(Star):
 
     @cached_property
     def code_frame(self) -> DataFrame:
-        parts = [self._table(f"dim_{n}").select(F.lit(n).alias("list_name"), "*")
-                 for n in M.CODE_LISTS
-                 if self.spark.catalog.tableExists(f"{self.database}.dim_{n}")]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        names = sorted(t.name.removeprefix("dim_") for t in self.spark.catalog.listTables(self.database)
+                       if t.name.startswith("dim_") and t.name not in REQUIRED_TEXT and not t.isTemporary)
+        return reduce(DataFrame.unionByName, [
+            self._table(f"dim_{name}").select(F.lit(name).alias("list_name"), "*") for name in names])
 
     @cached_property
     def dim_candidate(self) -> DataFrame:

@@ -101,4 +101,4 @@ def test_published_star_reads_the_catalog(spark, sf001):
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     plan = published.contribution_view()._jdf.queryExecution().optimizedPlan().toString()
     assert "dimensional" in plan or "Relation" in plan
-    assert set(published.codes.by_list) == set(M.CODE_LISTS) & set(built.codes.by_list)
+    assert set(published.codes.by_list) == set(built.codes.by_list)
