@@ -10,6 +10,7 @@ from __future__ import annotations
 import bisect
 import gzip
 import hashlib
+import itertools
 import re
 import uuid
 import zlib
@@ -236,7 +237,7 @@ def index_captures(archives: DataFrame, range_rows: int = RANGE_ROWS) -> DataFra
 
     def merge(batches):
         merged = merge_runs([_unpack(x) for b in batches for x in b["run"]], order)
-        while rows := [x for x, _ in zip(merged, range(10_000))]:
+        while rows := list(itertools.islice(merged, 10_000)):
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _SCHEMA.types)),
                                              schema=_SCHEMA)
 

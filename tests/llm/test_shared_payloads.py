@@ -30,3 +30,10 @@ def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     archives = captures.write_archives(none, F.timestamp_seconds("page_id"), new_work_dir(spark, "archives"))
     assert archives.count() == 0 and captures.index_captures(archives).count() == 0
+
+
+def test_no_capture_is_lost_in_a_long_range(spark):
+    pages = spark.range(20_003, numPartitions=2).selectExpr("id as page_id", "concat('http://a.org/', id) as url", "'' as html")
+    archives = captures.write_archives(pages, F.timestamp_seconds("page_id"), new_work_dir(spark, "archives"))
+    found = captures.index_captures(archives)
+    assert found.count() == found.select("page_id").distinct().count() == 20_003
