@@ -7,6 +7,7 @@ two short lists instead of the whole vocabulary, and all words sum up to one.
 
 Every task trains on its own texts by noise-contrastive estimation.  The vectors of all tasks are then
 averaged, weighted by the root of how often a task used each, and the next round starts from the average.
+Each round takes the words that the others leave, so that together they take every word of the corpus.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ END, ENDINGS = 0, 48
 SMOOTHING = 0.1
 SIZE = 24
 NOISE = 8
-BATCH = 512
+BATCH = 8192
 ROUNDS = 2
-#: The words drawn for training in a round: this share of all, and no fewer than so many.
-DRAWN_SHARE, LEAST_DRAWN = 0.125, 2_000_000
+#: Small corpora are gone through several times, until each round has had so many words.
+LEAST_DRAWN = 2_000_000
 _FIXED = 2.0**20
 #: Slots for the counts of frequent words that each task holds; other words are joined.
 SLOTS = 1 << 20
@@ -154,56 +155,74 @@ def _log_share(raw: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 class Trainer:
-    """Noise-contrastive training of one task's copy of the vectors."""
+    """Noise-contrastive training of one task's copy of the vectors.
+
+    Each word is told from ``NOISE`` others.  These aren't drawn: the groups and the members of a group are so
+    few that each takes part as often as it would be drawn by its count.
+    """
 
     def __init__(self, vectors: Vectors, rate: float = 0.1):
         self.vectors, self.rate = vectors, rate
         self.tables = [vectors.context.copy(), vectors.output.copy()]
         self.squares = [np.ones_like(t) for t in self.tables]
-        self.uses = [np.zeros(len(t), np.int64) for t in self.tables]
+        self.uses = [np.zeros(len(t)) for t in self.tables]
         self.log_noise = (vectors.log_shares() + np.log(NOISE)).astype(np.float32)
-        self.upto = np.concatenate(([0], np.cumsum(vectors.shares)))
-        self.last = np.flatnonzero(vectors.shares)[-1]
-
-    def _draw(self, low, high, rng, rows: int) -> np.ndarray:
-        """Members by their count, between two places on the scale of cumulated shares."""
-        at = low + (high - low) * rng.random((rows, NOISE))
-        return np.minimum(np.searchsorted(self.upto, at, "right") - 1, self.last)
+        self.noise = np.exp(self.log_noise)
 
     def step(self, before: np.ndarray, seen: np.ndarray, rng: np.random.Generator) -> None:
-        """Tell each seen member and its group from others drawn by their counts."""
-        v, (context, output) = self.vectors, self.tables
-        group = seen // v.width
-        low, high = (self.upto[(group + i) * v.width][:, None] for i in (0, 1))
-        noise_groups = self._draw(0, self.upto[-1], rng, len(seen)) // v.width
-        noise = np.clip(self._draw(low, high, rng, len(seen)), (group * v.width)[:, None],
-                        (group * v.width + v.width - 1)[:, None])
-        rows = np.column_stack((group, noise_groups, v.groups + seen, v.groups + noise))
-        places = before + np.array([0, len(v.shares)])
-        guess, target = context[places].sum(axis=1), output[rows]
-        raw = np.matmul(target, guess[:, :, None])[:, :, 0] - self.log_noise[rows]
-        error = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
-        error[:, [0, NOISE + 1]] -= 1
-        back = np.matmul(error[:, None], target)[:, 0]
+        """Learn from each seen member once, in random order.  Few words are taken in smaller batches."""
+        order = rng.permutation(len(seen))
+        size = min(BATCH, 512 + len(seen) // 64)
+        for at in range(0, len(order), size):
+            some = order[at:at + size]
+            self._learn(before[some], seen[some])
+
+    def _learn(self, before: np.ndarray, seen: np.ndarray) -> None:
+        """Tell each seen member's group from all groups, and the member from all in its group."""
+        v = self.vectors
+        order = np.argsort(seen, kind="stable")
+        before, (group, member) = before[order], np.divmod(seen[order], v.width)
+        places = before[:, 0], before[:, 1] + len(v.shares)
+        guess = self.tables[0].take(places[0], 0) + self.tables[0].take(places[1], 0)
+        back = self._tell(guess, group, 0, v.groups)
+        edges = np.searchsorted(group, np.arange(v.groups + 1))
+        for g in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[g], edges[g + 1])
+            back[rows] += self._tell(guess[rows], member[rows], v.groups + g * v.width, v.width)
         back[:, -1] = 0
-        self._move(1, rows.ravel(), (error[:, :, None] * guess[:, None]).reshape(-1, SIZE + 1))
-        self._move(0, places.ravel(), np.repeat(back, 2, axis=0))
-
-    def _move(self, table: int, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        slopes, own = np.add.reduceat(slopes[order], first), rows[first]
-        self.squares[table][own] += slopes**2
-        self.tables[table][own] -= self.rate * slopes / np.sqrt(self.squares[table][own])
-        self.uses[table][own] += np.diff(np.append(first, len(rows)))
-
-
-def train_vectors(docs: DataFrame, vectors: Vectors, heads: Heads, drawn: float) -> Vectors:
+        for rows in places:
+            order = np.argsort(rows, kind="stable")
+            own, first, n = np.unique(rows[order], return_index=True, return_counts=True)
+            self._move(0, own, np.add.reduceat(back.take(order, 0), first), n)
+
+    def _tell(self, guess: np.ndarray, own: np.ndarray, first: int, count: int) -> np.ndarray:
+        """Tell each guess's ``own`` of ``count`` output vectors from noise; returns the slopes of the guesses."""
+        rows = slice(first, first + count)
+        target, noise, at = self.tables[1][rows], self.noise[rows], (np.arange(len(own)), own)
+        # The last number of a guess is one, so what is taken off the bias is taken off each score.
+        score = target.copy()
+        score[:, -1] -= self.log_noise[rows]
+        error = np.tanh(guess @ (score / 2).T)
+        error += 1
+        missed = error[at] / 2 - 1
+        error *= noise / 2
+        error[at] += missed
+        back = error @ target
+        self._move(1, rows, error.T @ guess, np.bincount(own, minlength=count) + len(own) * noise)
+        return back
+
+    def _move(self, table: int, rows: np.ndarray | slice, slopes: np.ndarray, uses: np.ndarray) -> None:
+        self.squares[table][rows] += slopes**2
+        self.tables[table][rows] -= self.rate * slopes / np.sqrt(self.squares[table][rows])
+        self.uses[table][rows] += uses
+
+
+def train_vectors(docs: DataFrame, vectors: Vectors, heads: Heads, turn: int, passes: int = 1) -> Vectors:
     """One round: every task trains on its own texts, and each vector becomes the average of all tasks.
 
-    A task draws ``drawn`` times as many words as it has.  Sums are kept in whole numbers, so the order in
-    which tasks end doesn't matter.
+    In each pass over its texts, a task trains on every ``ROUNDS``-th word.  Which ones depends on the pass and
+    on ``turn``, so all rounds together train on each word ``passes`` times.  Sums are kept in whole numbers,
+    so the order in which tasks end doesn't matter.
     """
     rows = len(vectors.context) + len(vectors.output)
 
@@ -211,10 +230,10 @@ def train_vectors(docs: DataFrame, vectors: Vectors, heads: Heads, drawn: float)
         trainer = Trainer(vectors)
         rng = np.random.default_rng(7)
         for block in text_blocks(batches):
-            before, members, _ = word_triples(*lower_words(block), heads)
-            places = rng.integers(len(members), size=int(np.ceil(len(members) * drawn)))
-            for at in range(0, len(places), BATCH):
-                some = places[at:at + BATCH]
+            before, members, ranges = word_triples(*lower_words(block), heads)
+            place = np.arange(len(members)) - np.repeat(ranges[:-1], np.diff(ranges))
+            for i in range(passes):
+                some = (place + i) % ROUNDS == turn
                 trainer.step(before[some], members[some], rng)
         uses = np.sqrt(np.concatenate(trainer.uses)).astype(np.int64)
         moved = (np.concatenate(trainer.tables) * _FIXED).astype(np.int64) * uses[:, None]
@@ -274,8 +293,8 @@ def word_triples(hashes: np.ndarray, endings: np.ndarray, first: np.ndarray,
 def fit_language_model(docs: DataFrame, least_drawn: int = LEAST_DRAWN) -> LanguageModel:
     """Learn both models from all of ``docs``; a text's end counts as a word.
 
-    Repeated rows all count, and null texts are empty.  A corpus of few words is drawn from several times over,
-    until each round of training has ``least_drawn`` words.
+    Repeated rows all count, and null texts are empty.  Training takes every word, and those of a small
+    corpus several times over, until each round has had ``least_drawn``.
     """
     folder = new_work_dir(docs.sparkSession, "language-model")
     words = count_words(docs, folder)
@@ -295,8 +314,8 @@ def fit_language_model(docs: DataFrame, least_drawn: int = LEAST_DRAWN) -> Langu
     # A vector's own word has all of its probability; an ending keeps some for unseen words.
     shares = np.log10(counts + SMOOTHING * np.concatenate(([1], sizes[1, 1:] + 1, np.ones(len(n)))))
     vectors = Vectors.start(counts)
-    for _ in range(ROUNDS if tokens else 0):
-        vectors = train_vectors(docs, vectors, heads, max(DRAWN_SHARE, least_drawn / tokens))
+    for turn in range(ROUNDS if tokens else 0):
+        vectors = train_vectors(docs, vectors, heads, turn, max(1, -(-ROUNDS * least_drawn // tokens)))
     slots, counts = common_words(words)
     return LanguageModel(words, heads, slots, counts, tokens, types, ends, vectors, shares)
 

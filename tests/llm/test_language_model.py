@@ -46,3 +46,11 @@ def test_words_that_all_occur_once(spark):
     model = language_model.fit_language_model(docs, 10_000)
     row = language_model.score_texts(docs.where("doc_id = 5"), model).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (101, 101, 1_212_000) and row["score"] < 0
+
+
+def test_training_takes_every_word(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60)))], "doc_id long, text string")
+    model = language_model.fit_language_model(docs, 1)
+    start = language_model.Vectors.start(np.ones(len(model.shares)))
+    one_back = model.heads.members + len(start.shares)
+    assert len(one_back) and (model.vectors.context[one_back] != start.context[one_back]).any(axis=1).all()
