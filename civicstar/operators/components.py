@@ -3,7 +3,8 @@
 Each round hangs every node under the smallest node it knows, first through its neighbours and then
 among them, until every component is a star around its smallest node.  This takes a number of rounds
 that grows with the logarithm of the number of nodes, also for long chains.  The links are written after every
-round, which keeps plans short and lets a lost executor's work be redone from there.
+round, which keeps plans short and lets a lost executor's work be redone from there.  Two nodes that are linked
+only to each other are a component already and take no part in the rounds.
 """
 
 from __future__ import annotations
@@ -24,6 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark, folder = edges.sparkSession, new_work_dir(edges.sparkSession, "components")
     pairs = edges.where("a is not null and b is not null")
     links = pairs.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links.distinct().write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    (links.select(F.explode(F.array("high", "low")).alias("node")).groupBy("node").count().where("count > 1")
+     .select("node").write.parquet(f"{folder}/busy"))
+    busy = spark.read.parquet(f"{folder}/busy")
+    high, low = busy.withColumnRenamed("node", "high"), busy.withColumnRenamed("node", "low")
+    rest = links.join(high, "high", "left_anti").select("high", "low")
+    couples = rest.join(low, "low", "left_anti").select("high", "low")
+    links = (links.join(high, "high", "left_semi").select("high", "low")
+             .unionAll(rest.join(low, "low", "left_semi").select("high", "low")))
     before, step = None, 0
     while True:
         links.distinct().write.parquet(f"{folder}/{step}")
@@ -41,5 +52,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = (join_spread(near, lowest, "high").where("low != root").select(F.col("low").alias("high"), "root")
                  .unionAll(lowest).withColumnRenamed("root", "low"))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    found = links.select("high", "low").unionAll(couples).select(F.col("high").alias("node"), F.col("low").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

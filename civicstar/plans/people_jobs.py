@@ -69,8 +69,10 @@ def donors(receipts: DataFrame) -> DataFrame:
                 .unionByName(sums.where("alone is not null").withColumn("donor", F.lit(None).cast("long"))))
     found = by_donor.groupBy("name", "donor", "alone").agg(
         F.min("first").alias("first"), F.sum("receipts").alias("receipts"),
-        F.sum("total").cast("decimal(20,2)").alias("total"), F.count_distinct("cmte_id").alias("committees"),
-        F.count_distinct("source_file_year").alias("cycles"))
+        F.sum("total").cast("decimal(20,2)").alias("total"),
+        # Two distinct counts in one aggregate would shuffle every row three times; these sets are small.
+        F.size(F.collect_set("cmte_id")).cast("long").alias("committees"),
+        F.size(F.collect_set("source_file_year")).cast("long").alias("cycles"))
     return found.select("first.*", "receipts", "total", "committees", "cycles")
 
 

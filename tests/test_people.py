@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from civicstar.operators import lookups
+from civicstar.operators import components, lookups
 from civicstar.operators.components import connected_components
 from civicstar.plans import people_jobs
 
@@ -48,6 +48,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == expected
 
 
+def test_nodes_linked_only_to_each_other_take_no_part_in_rounds(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(components, "new_work_dir", lambda *_: str(tmp_path / "links"))
+    edges = [(1, 2), (2, 1), (3, 4), (5, 6), (6, 7), (8, 8)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5), (7, 5), (8, 8)]
+    assert spark.read.parquet(str(tmp_path / "links" / "0")).count() == 2
+
+
 def test_hot_keys_are_joined_like_others(spark):
     rows = spark.createDataFrame([(i % 3 or None, i) for i in range(100)], "k long, v long")
     side = spark.createDataFrame([(1, "one"), (5, "five")], "k long, name string")
