@@ -346,7 +346,7 @@ def _single_pass(aggregator: str, x: Column) -> Column | None:
         "count": lambda: A.agg_count(x), "distinct_count": lambda: A.agg_distinct_count(x),
         "sum": lambda: A.agg_sum(x), "avg": lambda: A.agg_avg(x), "min": lambda: A.agg_min(x),
         "max": lambda: A.agg_max(x),
-        "mode": lambda: A.agg_mode(x), "stdev": lambda: A.agg_stdev(x),
+        "stdev": lambda: A.agg_stdev(x),
         "variance": lambda: A.agg_variance(x), "skewness": lambda: A.agg_skewness(x),
         "kurtosis": lambda: A.agg_kurtosis(x), "geomean": lambda: A.agg_geomean(x),
         "list": lambda: A.agg_list(x), "unique_values": lambda: A.agg_unique_values(x),
@@ -357,9 +357,9 @@ def _single_pass(aggregator: str, x: Column) -> Column | None:
     return fn() if fn else None
 
 
-TWO_PASS = ("median", "mad", "entropy", "histogram")
-AGGREGATORS = ("count", "distinct_count", "sum", "avg", "min", "max", "mode",
-               "stdev", "variance", "skewness", "kurtosis", "geomean", "list",
+TWO_PASS = ("median", "mad", "mode", "entropy", "histogram")
+AGGREGATORS = ("count", "distinct_count", "sum", "avg", "min", "max", "stdev",
+               "variance", "skewness", "kurtosis", "geomean", "list",
                "unique_values", "and", "or", "count_true", "count_false") + TWO_PASS
 
 
@@ -370,7 +370,7 @@ def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
 
     Base rows are copied once per grouping set (rolled-up items NULL, set id
     kept), so every measure of every subtotal is computed from its own base
-    rows.  One-pass aggregators run in a single aggregate; median, MAD, entropy and
+    rows.  One-pass aggregators run in a single aggregate; median, MAD, mode, entropy and
     histogram are computed from per-(group, value) counts, which are taken at the
     finest level and copied for the others, and joined back on NULL-safe keys.  Output: items, ``row_mask``, ``column_mask``, measures.
     """
@@ -404,6 +404,8 @@ def pivot_report(df: DataFrame, rows: Sequence[Item], columns: Sequence[Item],
             part = medians_of_counts(counts, keys)
         elif c.aggregator == "mad":
             part = median_and_mad(counts, keys)
+        elif c.aggregator == "mode":
+            part = A.mode_from_counts(counts, keys)
         elif c.aggregator == "entropy":
             part = A.entropy_from_counts(counts, keys)
         else:

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import unicodedata
 
+from pyspark.sql import functions as F
 
 from civicstar.functions import dates as D
 from civicstar.functions import hashes as H
@@ -78,3 +79,19 @@ def test_no_case_folds_like_unicode(spark):
     words = ["straße", "STRASSE", "Straẞe", "ΣΊΣΥΦΟΣ", "σίσυφος", "ﬁne", "FINE", "ŉ", "ᾳ", "plain", "", None]
     rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", no_case("w").alias("k")).collect()
     assert [r["k"] for r in rows] == [w if w is None else w.casefold() for w in words]
+
+
+def test_plain_text_is_folded_without_the_tables(spark):
+    from time import perf_counter
+
+    def seconds(letter):
+        word = F.concat(F.lit(letter + "ttorney at law "), F.col("id").cast("string"))
+        took = []
+        for _ in range(3):
+            folded = spark.range(0, 400_000, 1, 4).select(F.max(X.no_case(word)))
+            start = perf_counter()
+            folded.collect()
+            took.append(perf_counter() - start)
+        return min(took)
+
+    assert seconds("A") < 0.6 * seconds("Á")

@@ -133,3 +133,14 @@ def test_crosstab_report_holds_every_receipt(spark, tables):
     assert rows[-1]["state"] == "Total" and rows[-1]["is_total"]
     total = spark.read.parquet(f"{tables('sf0.001')}/individual_contribution.parquet").count()
     assert rows[-1]["Total_receipts"] == total == sum(r["Total_receipts"] for r in rows[:-1])
+
+
+def test_modes_of_reports_are_taken_from_counts(spark):
+    rows = [("a", 2), ("a", 2), ("a", 1), ("b", 1), ("b", 3), ("c", None), (None, 3)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    out = V.pivot_report(df, [V.Item("g", totals=True)], [], [V.Cell("m", F.col("v"), "mode")])
+    # Ties go to the lowest value; a group without values has no mode.
+    assert {(r["g"], r["row_mask"]): r["m"] for r in out.collect()} == {
+        ("a", 0): 2, ("b", 0): 1, ("c", 0): None, (None, 0): 3, (None, 1): 1}
+    # The aggregate ``mode`` would hold all distinct values of a group in one task.
+    assert "mode(" not in out._jdf.queryExecution().optimizedPlan().toString()
